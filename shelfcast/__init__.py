@@ -12,6 +12,10 @@ Every function takes and returns Spark DataFrames; paths and parameters are
 arguments.
 """
 
-from shelfcast.sources.tables import SalesTables, load_tables
+import sys
 
-__all__ = ["SalesTables", "load_tables"]
+from pyspark import cloudpickle
+
+# Functions that run inside Python workers (grouped pandas steps) are shipped
+# with the task by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

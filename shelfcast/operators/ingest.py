@@ -70,10 +70,33 @@ def week_prices(tables: SalesTables) -> DataFrame:
     )
 
 
-def weekly_units(cells: DataFrame) -> DataFrame:
-    """Units per item, store, retail week and month (a week can straddle two months)."""
-    return cells.groupBy(*ITEM_KEYS, "wm_yr_wk", "month").agg(
-        F.sum("qty_sold").alias("qty")
+def weekly_units(tables: SalesTables, broadcast_limit: int = COPY_BROADCAST_LIMIT) -> DataFrame:
+    """Units per id, item, store, retail week and month (a week can straddle two months).
+
+    The wide table is scanned once.  Rows that share an id are exact copies,
+    so a group's sum over ``k`` copies is ``k`` times the true sum; ``k`` comes
+    from a broadcast of the repeated ids and the sum is divided by it exactly.
+    Beyond ``broadcast_limit`` repeated ids the packed rows are de-duplicated
+    by a shuffle instead.
+    """
+    packed = tables.wide.select(*WIDE_KEYS, F.array(*tables.day_cols).alias("units"))
+    repeated = tables.wide.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).where(
+        F.col("copies") > 1
+    )
+    n = repeated.count()
+    if n > broadcast_limit:
+        packed = packed.dropDuplicates(["id"]).withColumn("copies", F.lit(1))
+    elif n > 0:
+        packed = packed.join(F.broadcast(repeated), "id", "left")
+    else:
+        packed = packed.withColumn("copies", F.lit(1))
+    cells = packed.select(
+        *WIDE_KEYS,
+        F.coalesce("copies", F.lit(1)).cast("long").alias("copies"),
+        F.posexplode("units").alias("pos", "qty_sold"),
+    ).join(F.broadcast(day_index(tables)), "pos", "left")
+    return cells.groupBy("id", *ITEM_KEYS, "wm_yr_wk", "month").agg(
+        (F.sum("qty_sold") / F.max("copies")).cast("bigint").alias("qty")
     )
 
 
@@ -84,7 +107,7 @@ def item_months(tables: SalesTables) -> DataFrame:
     price over days with both (0 if none), so unpriced units count in quantity
     only.
     """
-    weekly = weekly_units(daily_cells(tables))
+    weekly = weekly_units(tables)
     priced = weekly.join(week_prices(tables), ["store_id", "item_id", "wm_yr_wk"], "left")
     return priced.groupBy(*ITEM_KEYS, "month").agg(
         F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("qty_sold"),

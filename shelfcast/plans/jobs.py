@@ -271,3 +271,88 @@ def _default_origins(run: Run) -> list[dt.date]:
     from shelfcast.plans.pipeline import add_months
 
     return [add_months(run.holdout_cutoff, -3 * k) for k in (4, 3, 2, 1, 0)]
+
+
+# --- feed ----------------------------------------------------------------------------
+
+
+def _classified(run: Run) -> DataFrame:
+    from shelfcast.operators import feed
+
+    t = run.tables
+    return feed.classify(t.feed, t.calendar, t.wide, run.last_date)
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records that cannot be counted, with the reason; saved to their own table."""
+    from shelfcast.operators import feed
+
+    run = run_for(spark, folder)
+    q = feed.quarantine(_classified(run))
+    return stage.publish(q, f"{stage_root(spark, folder)}/feed_quarantine")
+
+
+def feed_clean_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """One resolved quantity per store, item and day; saved as a stage table."""
+    from shelfcast.operators import feed
+
+    run = run_for(spark, folder)
+    days = feed.resolve_days(feed.valid_records(_classified(run)))
+    out = days.select("store_id", "item_id", "sale_date", "qty", "rec_id", "arrived_at", "versions")
+    return stage.publish(out, f"{stage_root(spark, folder)}/feed_clean_daily")
+
+
+def feed_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store-item-days with restatements: first and last reported quantity."""
+    from shelfcast.operators import feed
+
+    run = run_for(spark, folder)
+    return feed.key_conflicts(feed.valid_records(_classified(run)))
+
+
+def feed_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """How late valid feed records arrive, per store and sale month."""
+    from shelfcast.operators import feed
+
+    run = run_for(spark, folder)
+    return feed.late_arrivals(feed.valid_records(_classified(run)))
+
+
+def feed_lateness_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate per-store lateness percentiles of valid feed records."""
+    from shelfcast.operators import feed
+
+    run = run_for(spark, folder)
+    return feed.lateness_quantiles(feed.valid_records(_classified(run)))
+
+
+def feed_batch_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered feed file: rows, repeats, quarantined records and arrival span."""
+    from shelfcast.operators import feed
+
+    run = run_for(spark, folder)
+    return feed.batch_file_audit(_classified(run))
+
+
+def feed_month_table(run: Run) -> DataFrame:
+    """History item months merged with the resolved, priced feed days."""
+    from shelfcast.operators import feed
+
+    t = run.tables
+    days = feed.resolve_days(feed.valid_records(_classified(run)))
+    months = feed.priced_feed_months(days, t.calendar, t.prices, t.wide)
+    return feed.merge_item_months(run.item_months, months)
+
+
+def feed_item_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Item-month stage table extended with the feed's months (an idempotent merge)."""
+    run = run_for(spark, folder)
+    out = feed_month_table(run).select(*ITEM_KEYS, "month", "qty_sold", "sales_amount")
+    return stage.publish(out, f"{stage_root(spark, folder)}/item_months", label="with_feed")
+
+
+def extended_leaf_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf rate panel extended with the months the feed reports."""
+    run = run_for(spark, folder)
+    leaf = ingest.leaf_months(feed_month_table(run))
+    return panel.leaf_daily_rates(leaf, run.working_days)

@@ -82,7 +82,12 @@ class Run:
 
     @cached_property
     def leaf_rates(self) -> DataFrame:
-        return panel.leaf_daily_rates(self.leaf_months, self.working_days)
+        """Leaf rate panel, saved once to the checkpoint folder.
+
+        Everything downstream (hierarchy, every candidate model, scoring) reads
+        this small table, so the ingest below it runs once per run.
+        """
+        return panel.leaf_daily_rates(self.leaf_months, self.working_days).checkpoint()
 
     @cached_property
     def node_rates(self) -> DataFrame:
@@ -90,7 +95,8 @@ class Run:
 
     @cached_property
     def series(self) -> DataFrame:
-        return hierarchy.series(self.node_rates)
+        """Long node series (node, measure, month, y), saved once to the checkpoint folder."""
+        return hierarchy.series(self.node_rates).checkpoint()
 
     @cached_property
     def membership(self) -> DataFrame:
