@@ -356,3 +356,77 @@ def extended_leaf_rates(spark: SparkSession, folder: str) -> DataFrame:
     run = run_for(spark, folder)
     leaf = ingest.leaf_months(feed_month_table(run))
     return panel.leaf_daily_rates(leaf, run.working_days)
+
+
+# --- decomposition, outliers and the cleaned panel -------------------------------------
+
+COMPONENTS = ["observed", "trend", "season", "remainder"]
+
+
+def stl_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Season, trend and remainder of every leaf's monthly units and revenue."""
+    return run_for(spark, folder).decomposed()
+
+
+def anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlier months per leaf and measure with their band and direction."""
+    rep = run_for(spark, folder).repaired()
+    return rep.drop("observed_clean")
+
+
+def anomaly_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Every leaf month with its repaired value (outliers moved inside the band, rounded)."""
+    rep = run_for(spark, folder).repaired()
+    return rep.select(*LEAF_KEYS, "measure", "month", "observed", "anomaly", "direction", "observed_clean")
+
+
+def clean_leaf_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlier-repaired monthly leaf panel with working-day rates and gaps filled; saved for forecasting."""
+    out = run_for(spark, folder).clean_panel().select(
+        *LEAF_KEYS, "month", "qty_sold", "sales_amount", "daily_qty", "daily_sales"
+    )
+    return stage.publish(out, f"{stage_root(spark, folder)}/clean_panel")
+
+
+def seasonal_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Strength of the yearly season per node and measure (decides seasonal differencing)."""
+    from shelfcast.operators import decompose
+
+    run = run_for(spark, folder)
+    keys = [*NODE_COLS, "measure"]
+    dec = decompose.decompose(run.series, keys, "y", run.period)
+    return decompose.seasonal_strength(dec, keys)
+
+
+def decomposition_report(spark: SparkSession, folder: str, leaves=None) -> DataFrame:
+    """Observed, trend, season and remainder of monthly revenue as (month, component, value) rows.
+
+    ``leaves`` is a list of (store_id, dept_id); None reports every leaf.
+    """
+    run = run_for(spark, folder)
+    dec = run.decomposed(leaves).where(F.col("measure") == "sales_amount")
+    comps = F.array(
+        *[F.struct(F.lit(i + 1).alias("component_order"), F.lit(c).alias("component"), F.col(c).alias("value"))
+          for i, c in enumerate(COMPONENTS)]
+    )
+    return dec.select(*LEAF_KEYS, "month", F.inline(comps)).select(
+        *LEAF_KEYS, "month", "component", "component_order", "value"
+    )
+
+
+def anomaly_report(spark: SparkSession, folder: str, leaves=None) -> DataFrame:
+    """Observed monthly revenue with its anomaly band and flag: the table behind the anomaly chart."""
+    rep = run_for(spark, folder).repaired(leaves).where(F.col("measure") == "sales_amount")
+    return rep.select(
+        *LEAF_KEYS, "month", "observed", "recomposed_l1", "recomposed_l2", "anomaly", "direction"
+    )
+
+
+def observed_vs_cleaned_report(spark: SparkSession, folder: str, leaves=None) -> DataFrame:
+    """Observed and repaired monthly revenue as (month, series, value) rows."""
+    rep = run_for(spark, folder).repaired(leaves).where(F.col("measure") == "sales_amount")
+    pairs = F.array(
+        F.struct(F.lit("observed").alias("series"), F.col("observed").alias("value")),
+        F.struct(F.lit("cleaned").alias("series"), F.col("observed_clean").alias("value")),
+    )
+    return rep.select(*LEAF_KEYS, "month", F.inline(pairs))

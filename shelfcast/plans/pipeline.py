@@ -13,8 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators import calendars, hierarchy, ingest, naive, panel, publish, reconcile
-from shelfcast.operators import evaluate
+from shelfcast.operators import anomaly, calendars, decompose, evaluate, hierarchy, ingest, naive, panel
+from shelfcast.operators import publish, reconcile
+from shelfcast.functions.columns import per_day
 from shelfcast.sources.tables import LEAF_KEYS, SalesTables
 
 RECONCILED = ("bu", "mint", "mint_ols")
@@ -107,6 +108,56 @@ class Run:
         """Number of hierarchy nodes: a scalar bounded by stores x departments."""
         return self.membership.select("node_id").distinct().count()
 
+    # --- outlier repair and the cleaned panel ------------------------------------------
+
+    def leaf_measures(self, leaves: list[tuple[str, str]] | None = None) -> DataFrame:
+        """Raw leaf totals in long form: one row per leaf, measure (qty_sold / sales_amount) and month."""
+        lm = self.leaf_months
+        if leaves:
+            cond = None
+            for store, dept in leaves:
+                c = (F.col("store_id") == store) & (F.col("dept_id") == dept)
+                cond = c if cond is None else cond | c
+            lm = lm.where(cond)
+        return lm.select(
+            *LEAF_KEYS,
+            "month",
+            F.inline(
+                F.array(
+                    F.struct(F.lit("qty_sold").alias("measure"), F.col("qty_sold").cast("double").alias("value")),
+                    F.struct(F.lit("sales_amount").alias("measure"), F.col("sales_amount").cast("double").alias("value")),
+                )
+            ),
+        )
+
+    def decomposed(self, leaves: list[tuple[str, str]] | None = None) -> DataFrame:
+        """STL of every leaf's monthly units and revenue."""
+        return decompose.decompose(self.leaf_measures(leaves), [*LEAF_KEYS, "measure"], "value", self.period)
+
+    def repaired(self, leaves: list[tuple[str, str]] | None = None) -> DataFrame:
+        """Decomposition with anomaly band, flag and the repaired value per leaf, measure and month."""
+        keys = [*LEAF_KEYS, "measure"]
+        return anomaly.repair(anomaly.flag(self.decomposed(leaves), keys))
+
+    def clean_panel(self) -> DataFrame:
+        """Leaf panel with outliers repaired per measure, working-day rates and gaps filled."""
+        panel.assert_panel(self.leaf_months, LEAF_KEYS)
+        rep = self.repaired()
+        totals = rep.groupBy(*LEAF_KEYS, "month").agg(
+            F.max(F.when(F.col("measure") == "qty_sold", F.col("observed_clean"))).alias("qty_sold"),
+            F.max(F.when(F.col("measure") == "sales_amount", F.col("observed_clean"))).alias("sales_amount"),
+        )
+        days = F.broadcast(self.working_days)
+        rates = totals.join(days, "month", "left").select(
+            *LEAF_KEYS,
+            "month",
+            "qty_sold",
+            "sales_amount",
+            per_day(F.col("qty_sold"), F.col("days")).alias("daily_qty"),
+            per_day(F.col("sales_amount"), F.col("days")).alias("daily_sales"),
+        )
+        return panel.fill_gaps(rates, LEAF_KEYS, ["daily_qty", "daily_sales"])
+
     # --- naive-family candidates -------------------------------------------------
 
     def naive_base(self, cutoff, horizon: int, series: DataFrame | None = None, by=None) -> DataFrame:
