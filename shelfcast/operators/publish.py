@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import INTERVAL_Z, clamp0, round_even
-from shelfcast.sources.tables import LEAF_KEYS
 
 LEVELS = sorted(INTERVAL_Z)
 
@@ -38,7 +37,7 @@ def to_monthly_totals(iv: DataFrame, days: DataFrame) -> DataFrame:
     return j.withColumns({"point": total("mean"), "lower": bound("lower"), "upper": bound("upper")})
 
 
-def wide_forecast(fc: DataFrame, days: DataFrame) -> DataFrame:
+def wide_forecast(fc: DataFrame, days: DataFrame, by: list[str] | None = None) -> DataFrame:
     """The published 27-column layout: one row per leaf and month, both measures side by side.
 
     ``fc`` holds the chosen leaf forecasts (leaf keys, measure, month, mean, variance).
@@ -55,10 +54,11 @@ def wide_forecast(fc: DataFrame, days: DataFrame) -> DataFrame:
             hi = round_even(clamp0((F.col("mean") + z * sd) * F.col("days"))).cast("bigint")
             out[f"{prefix}_conf_int_{level}_lower"] = F.max(F.when(m, lo))
             out[f"{prefix}_conf_int_{level}_upper"] = F.max(F.when(m, hi))
-    grouped = j.groupBy("store_id", "state_id", "dept_id", "cat_id", F.col("month").alias("key_date")).agg(
+    by = by or []
+    grouped = j.groupBy(*by, "store_id", "state_id", "dept_id", "cat_id", F.col("month").alias("key_date")).agg(
         *[c.alias(n) for n, c in out.items()]
     )
-    return grouped.select("store_id", "state_id", "dept_id", "cat_id", "key_date", *out.keys())
+    return grouped.select(*by, "store_id", "state_id", "dept_id", "cat_id", "key_date", *out.keys())
 
 
 PUBLISHED_COLUMNS = ["store_id", "state_id", "dept_id", "cat_id", "key_date"] + [
@@ -66,5 +66,3 @@ PUBLISHED_COLUMNS = ["store_id", "state_id", "dept_id", "cat_id", "key_date"] +
     for prefix, point in (("sales", "sales_amount"), ("qty", "qty_amount"))
     for c in [point] + [f"{prefix}_conf_int_{lv}_{side}" for lv in LEVELS for side in ("lower", "upper")]
 ]
-
-LEAF_FC_KEYS = LEAF_KEYS

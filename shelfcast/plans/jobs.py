@@ -430,3 +430,146 @@ def observed_vs_cleaned_report(spark: SparkSession, folder: str, leaves=None) ->
         F.struct(F.lit("cleaned").alias("series"), F.col("observed_clean").alias("value")),
     )
     return rep.select(*LEAF_KEYS, "month", F.inline(pairs))
+
+
+# --- feed-driven refresh and scoring of published forecasts ------------------------------
+
+
+def _published_long(wide: DataFrame) -> DataFrame:
+    """Published 27-column forecasts as one row per leaf, month and measure."""
+    parts = []
+    for measure, prefix, point in (("sales", "sales", "sales_amount"), ("qty", "qty", "qty_amount")):
+        cols = [F.col(point).alias("forecast")]
+        for lv in publish.LEVELS:
+            cols += [
+                F.col(f"{prefix}_conf_int_{lv}_lower").alias(f"lower_{lv}"),
+                F.col(f"{prefix}_conf_int_{lv}_upper").alias(f"upper_{lv}"),
+            ]
+        parts.append(wide.select("store_id", "dept_id", "key_date", F.lit(measure).alias("measure"), *cols))
+    return parts[0].unionByName(parts[1])
+
+
+def forecasts_vs_actuals(run: Run, published: DataFrame) -> DataFrame:
+    """Published leaf forecasts joined with the feed's actual monthly totals."""
+    months = feed_month_table(run).groupBy("store_id", "dept_id", F.col("month").alias("key_date")).agg(
+        F.sum("qty_sold").cast("double").alias("qty"), F.sum("sales_amount").cast("double").alias("sales")
+    )
+    long = _published_long(published).join(months, ["store_id", "dept_id", "key_date"], "left")
+    actual = F.coalesce(F.when(F.col("measure") == "sales", F.col("sales")).otherwise(F.col("qty")), F.lit(0.0))
+    long = long.withColumn("actual", actual)
+    inside = {
+        f"inside_{lv}": (F.col(f"lower_{lv}") <= F.col("actual")) & (F.col("actual") <= F.col(f"upper_{lv}"))
+        for lv in publish.LEVELS
+    }
+    return long.select(
+        "store_id",
+        "dept_id",
+        "key_date",
+        "measure",
+        F.col("forecast").cast("bigint").alias("forecast"),
+        "actual",
+        (F.col("actual") - F.col("forecast")).alias("error"),
+        *[c.alias(n) for n, c in inside.items()],
+    )
+
+
+def forecast_vs_actuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Published year-end naive-family forecasts scored against the feed's actuals."""
+    run = run_for(spark, folder)
+    return forecasts_vs_actuals(run, run.naive_year_end())
+
+
+def interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of leaves whose actual fell inside each published interval, per measure and month."""
+    fva = forecast_vs_actuals(spark, folder)
+    lv = F.array(*[F.struct(F.lit(v).alias("level_pct"), F.col(f"inside_{v}").alias("_in")) for v in publish.LEVELS])
+    out = fva.select("measure", "key_date", F.inline(lv)).groupBy("measure", "key_date", "level_pct").agg(
+        F.count(F.lit(1)).alias("leaves"), F.count(F.when(F.col("_in"), 1)).alias("covered")
+    )
+    return out.withColumn("coverage", F.col("covered") / F.col("leaves"))
+
+
+def fill_item_month_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Item-store monthly series made regular inside their own spans; inserted months are marked."""
+    months = feed_month_table(run_for(spark, folder))
+    filled = panel.fill_gaps(
+        months, ["item_id", "store_id"], ["qty_sold"], flag="filled", carry=["dept_id", "cat_id", "state_id"]
+    )
+    return filled.select(*ITEM_KEYS, "month", "qty_sold", "sales_amount", "filled")
+
+
+def approx_active_items(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct items sold per store and month (HyperLogLog++ sketches)."""
+    cells = ingest.daily_cells(load_tables(spark, folder)).where(F.col("qty_sold") > 0)
+    return cells.groupBy("store_id", "month").agg(
+        F.approx_count_distinct("item_id", rsd).alias("active_items")
+    )
+
+
+def approx_daily_units_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quartiles and 99th percentile of daily units per department, from each series' first sale."""
+    packed = ingest.packed_sales(load_tables(spark, folder))
+    first = F.array_position(F.transform("units", lambda x: F.coalesce(x > 0, F.lit(False))), True)
+    cells = packed.select("dept_id", first.alias("_first"), F.posexplode("units").alias("pos", "v")).where(
+        (F.col("_first") > 0) & (F.col("pos") >= F.col("_first") - 1) & F.col("v").isNotNull()
+    )
+    agg = cells.groupBy("dept_id").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.percentile_approx("v", [0.25, 0.5, 0.75, 0.99], accuracy).alias("_q"),
+    )
+    return agg.select(
+        "dept_id",
+        "cells",
+        *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(["q25", "q50", "q75", "q99"])],
+    )
+
+
+def monthly_reforecast(spark: SparkSession, folder: str, origins=None) -> DataFrame:
+    """Year-end leaf forecasts re-published at each month end as the feed extends the history."""
+    from shelfcast.plans.pipeline import add_months
+
+    run = run_for(spark, folder)
+    leaf = ingest.leaf_months(feed_month_table(run))
+    rates = panel.leaf_daily_rates(leaf, run.working_days).checkpoint()
+    ext = hierarchy.series(hierarchy.node_rates(rates))
+    if origins is None:
+        origins = [add_months(run.last_month, k) for k in range(0, 12 - run.last_month.month)]
+    origins = [_date(o) for o in origins]
+    o = F.explode(F.array(*[F.lit(v) for v in origins])).alias("origin")
+    s = ext.select("*", o).where(F.col("month") <= F.col("origin")).checkpoint()
+    by = ["origin"]
+    hold_cut = F.add_months(F.col("origin"), -run.holdout)
+    hold = run.naive_candidates(hold_cut, run.holdout, s, by)
+    scores = evaluate.accuracy(hold, s, hold_cut, by, run.period)
+    best = evaluate.best_model(scores, by)
+    horizon = max(12 - v.month for v in origins)
+    final = run.naive_candidates(F.col("origin"), max(horizon, 1), s, by).where(
+        F.col("h") <= 12 - F.month("origin")
+    )
+    chosen = run.chosen_forecasts(best, final, by)
+    wide = publish.wide_forecast(chosen, run.working_days, by)
+    return wide.select("origin", *publish.PUBLISHED_COLUMNS)
+
+
+def forecast_run_resumable(spark: SparkSession, folder: str, run_id: str = "default") -> DataFrame:
+    """Ingest, preparation and forecasting as stages handing over through saved tables.
+
+    Each stage's output is saved under the run's folder; a rerun with the same
+    ``run_id`` reads every finished stage back and starts at the first one
+    that has no saved output.
+    """
+    run = run_for(spark, folder)
+    root = f"{stage_root(spark, folder)}/runs/{run_id}"
+
+    def stage_table(name: str, build):
+        saved = stage.read_latest(spark, f"{root}/{name}")
+        return saved if saved is not None else stage.publish(build(), f"{root}/{name}")
+
+    items = stage_table("item_months", lambda: run.item_months)
+    days = stage_table("working_days", lambda: run.working_days)
+    rates = stage_table(
+        "leaf_rates", lambda: panel.leaf_daily_rates(ingest.leaf_months(items), days)
+    )
+    run.__dict__["working_days"] = days
+    run.__dict__["leaf_rates"] = rates
+    return stage_table("forecast", lambda: run.naive_year_end().select(*publish.PUBLISHED_COLUMNS))
