@@ -128,7 +128,8 @@ def decompose(
         out["decomposed"] = bool(ok)
         return out
 
-    return data.groupBy(*keys).applyInPandas(per_series, schema)
+    parts = max(8, 4 * data.sparkSession.sparkContext.defaultParallelism)
+    return data.repartition(parts, *keys).groupBy(*keys).applyInPandas(per_series, schema)
 
 
 def seasonal_strength(decomposed: DataFrame, keys: list[str]) -> DataFrame:

@@ -101,18 +101,26 @@ FAMILY_LAG = {"Naive": 1, "Seasonal_naive": 12}
 
 
 def residual_weights(series: DataFrame, cutoff, by: list[str] | None = None) -> DataFrame:
-    """Per node, measure and family: residual count, ``sigma2`` and the reconciliation ``weight``.
-
-    ``weight`` is the mean squared residual over the months at which every
-    node of the measure has a residual, raised to 1e-8 if smaller.
-    """
+    """Per node, measure and naive family: residual count, ``sigma2`` and the reconciliation ``weight``."""
     by = by or []
     parts = []
     for family, lag in FAMILY_LAG.items():
         r = residuals(series, lag, cutoff, by).withColumn("family", F.lit(family))
         parts.append(r)
     res = parts[0].unionByName(parts[1])
-    n_nodes = series.where(F.col("month") <= cutoff).groupBy(*by, "measure").agg(F.countDistinct("node_id").alias("n_nodes"))
+    nodes = series.where(F.col("month") <= cutoff)
+    return weights_from_residuals(res, nodes, by)
+
+
+def weights_from_residuals(res: DataFrame, nodes: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Reconciliation weights from one-step residuals ``e`` per node, measure, family and month.
+
+    ``weight`` is the mean squared residual over the months at which every
+    node of the measure (``nodes``) has a residual, raised to 1e-8 if smaller;
+    ``sigma2`` is the mean over all residuals.
+    """
+    by = by or []
+    n_nodes = nodes.groupBy(*by, "measure").agg(F.countDistinct("node_id").alias("n_nodes"))
     per_month = (
         res.where(F.col("e").isNotNull())
         .groupBy(*by, "measure", "family", "month")

@@ -573,3 +573,55 @@ def forecast_run_resumable(spark: SparkSession, folder: str, run_id: str = "defa
     run.__dict__["working_days"] = days
     run.__dict__["leaf_rates"] = rates
     return stage_table("forecast", lambda: run.naive_year_end().select(*publish.PUBLISHED_COLUMNS))
+
+
+# --- fitted model families and the full candidate set ----------------------------------------
+
+
+def ets_forecast(spark: SparkSession, folder: str, cutoff=None, horizon: int = 6) -> DataFrame:
+    """Automatically selected exponential smoothing per node and measure: means and variances per step."""
+    run = run_for(spark, folder)
+    c = _date(cutoff) if cutoff else run.holdout_cutoff
+    f = run.model_fits("ETS", F.lit(c), horizon).where(F.col("kind") == "forecast")
+    return f.select(*FC_OUT, "spec", "status")
+
+
+def arima_forecast(spark: SparkSession, folder: str, cutoff=None, horizon: int = 6) -> DataFrame:
+    """Automatically selected seasonal ARIMA per node and measure: means and variances per step."""
+    run = run_for(spark, folder)
+    c = _date(cutoff) if cutoff else run.holdout_cutoff
+    f = run.model_fits("ARIMA", F.lit(c), horizon).where(F.col("kind") == "forecast")
+    return f.select(*FC_OUT, "spec", "status")
+
+
+def candidate_forecasts_all(spark: SparkSession, folder: str, cutoff=None, horizon: int = 6) -> DataFrame:
+    """All sixteen candidates at every node."""
+    run = run_for(spark, folder)
+    c = _date(cutoff) if cutoff else run.holdout_cutoff
+    out = run.all_candidates(F.lit(c), horizon)
+    return out.select(*NODE_COLS, "measure", "model", "h", "month", "mean", "variance")
+
+
+def holdout_accuracy_all_models(spark: SparkSession, folder: str) -> DataFrame:
+    """RMSE, MASE and MAPE of all sixteen candidates on the holdout."""
+    run = run_for(spark, folder)
+    c = F.lit(run.holdout_cutoff)
+    return run.holdout_scores(run.all_candidates(c, run.holdout), c).select(*SCORE_OUT)
+
+
+def best_model_all_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest-MAPE model per leaf and measure among all sixteen candidates."""
+    run = run_for(spark, folder)
+    c = F.lit(run.holdout_cutoff)
+    best = evaluate.best_model(run.holdout_scores(run.all_candidates(c, run.holdout), c))
+    return best.select(*LEAF_KEYS, "measure", "model", "mape", "rmse", "mase")
+
+
+def forecast_year_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-end leaf forecasts from the outlier-repaired panel, choosing among all sixteen candidates.
+
+    Written as one CSV file with a header, the published columns and NA for nulls.
+    """
+    run = run_for(spark, folder).use_clean_panel()
+    wide = run.year_end(run.all_candidates).select(*publish.PUBLISHED_COLUMNS)
+    return _write_published(spark, wide, f"{stage_root(spark, folder)}/forecast_csv")

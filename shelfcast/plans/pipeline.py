@@ -22,6 +22,15 @@ RECONCILED = ("bu", "mint", "mint_ols")
 NAIVE_FAMILIES = ("Naive", "Seasonal_naive")
 
 
+def fit_partitions(spark) -> int:
+    """Partitions for per-series model fits: few bytes but much CPU per series.
+
+    An explicit count keeps adaptive execution from merging the small
+    shuffle into a single task.
+    """
+    return max(8, 4 * spark.sparkContext.defaultParallelism)
+
+
 def add_months(d: dt.date, n: int) -> dt.date:
     m = d.year * 12 + d.month - 1 + n
     return dt.date(m // 12, m % 12 + 1, 1)
@@ -219,6 +228,72 @@ class Run:
         weights = naive.residual_weights(s, cutoff, by)
         return self.candidates(base, weights, NAIVE_FAMILIES, by)
 
+    # --- fitted model families (ETS, ARIMA) ---------------------------------------------
+
+    def model_fits(self, family: str, cutoff, horizon: int, series: DataFrame | None = None, by=None) -> DataFrame:
+        """Forecast and residual rows of one fitted family for every node and measure (checkpointed)."""
+        from pyspark.sql import types as T
+
+        from shelfcast.operators.models import forecast_frame
+
+        s = series if series is not None else self.series
+        by = by or []
+        keys = [*by, *hierarchy.NODE_COLS, "node_id", "measure"]
+        data = s.where(F.col("month") <= cutoff).select(*keys, "month", "y")
+        fields = [data.schema[k] for k in keys] + [
+            T.StructField("kind", T.StringType()),
+            T.StructField("h", T.IntegerType()),
+            T.StructField("month", T.DateType()),
+            T.StructField("mean", T.DoubleType()),
+            T.StructField("variance", T.DoubleType()),
+            T.StructField("e", T.DoubleType()),
+            T.StructField("spec", T.StringType()),
+            T.StructField("status", T.StringType()),
+        ]
+        period = self.period
+
+        def fit(pdf):
+            return forecast_frame(pdf, family, keys, horizon, period)
+
+        spread = data.repartition(fit_partitions(self.spark), *keys)
+        out = spread.groupBy(*keys).applyInPandas(fit, T.StructType(fields))
+        return out.withColumn("family", F.lit(family)).checkpoint()
+
+    def all_candidates(self, cutoff, horizon: int, series: DataFrame | None = None, by=None) -> DataFrame:
+        """All sixteen candidates: ETS, ARIMA, naive and seasonal naive, each base and reconciled three ways."""
+        s = series if series is not None else self.series
+        by = by or []
+        fits = [self.model_fits(f, cutoff, horizon, s, by) for f in ("ETS", "ARIMA")]
+        cols = [*by, *hierarchy.NODE_COLS, "node_id", "measure", "model", "h", "month", "mean", "variance"]
+        base = self.naive_base(cutoff, horizon, s, by).select(*cols)
+        res_cols = [*by, *hierarchy.NODE_COLS, "node_id", "measure", "family", "month", "e"]
+        res = None
+        for f in fits:
+            fc = f.where(F.col("kind") == "forecast").withColumn("model", F.concat("family", F.lit("_base")))
+            base = base.unionByName(fc.select(*cols))
+            r = f.where(F.col("kind") == "residual").select(*res_cols)
+            res = r if res is None else res.unionByName(r)
+        nodes = s.where(F.col("month") <= cutoff)
+        weights = naive.residual_weights(s, cutoff, by).unionByName(
+            naive.weights_from_residuals(res, nodes, by)
+        )
+        return self.candidates(base, weights, ("ETS", "ARIMA", *NAIVE_FAMILIES), by)
+
+    def year_end(self, candidates_fn) -> DataFrame:
+        """Holdout choice per leaf and measure, then the winners' year-end forecasts in the published layout."""
+        cut = F.lit(self.holdout_cutoff)
+        hold = candidates_fn(cut, self.holdout)
+        best = evaluate.best_model(self.holdout_scores(hold, cut))
+        final = candidates_fn(F.lit(self.last_month), self.year_end_horizon)
+        chosen = self.chosen_forecasts(best, final)
+        return publish.wide_forecast(chosen, self.working_days)
+
+    def use_clean_panel(self) -> "Run":
+        """Forecast from the outlier-repaired, gap-filled panel instead of the raw rates."""
+        clean = self.clean_panel().checkpoint()
+        self.__dict__["series"] = hierarchy.series(hierarchy.node_rates(clean)).checkpoint()
+        return self
+
     # --- scoring and choice ---------------------------------------------------------
 
     def holdout_scores(self, candidates: DataFrame, cutoff, series: DataFrame | None = None, by=None) -> DataFrame:
