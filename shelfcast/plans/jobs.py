@@ -449,9 +449,10 @@ def _published_long(wide: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def forecasts_vs_actuals(run: Run, published: DataFrame) -> DataFrame:
+def forecasts_vs_actuals(run: Run, published: DataFrame, item_month: DataFrame | None = None) -> DataFrame:
     """Published leaf forecasts joined with the feed's actual monthly totals."""
-    months = feed_month_table(run).groupBy("store_id", "dept_id", F.col("month").alias("key_date")).agg(
+    item_month = item_month if item_month is not None else feed_month_table(run)
+    months = item_month.groupBy("store_id", "dept_id", F.col("month").alias("key_date")).agg(
         F.sum("qty_sold").cast("double").alias("qty"), F.sum("sales_amount").cast("double").alias("sales")
     )
     long = _published_long(published).join(months, ["store_id", "dept_id", "key_date"], "left")
@@ -625,3 +626,49 @@ def forecast_year_end(spark: SparkSession, folder: str) -> DataFrame:
     run = run_for(spark, folder).use_clean_panel()
     wide = run.year_end(run.all_candidates).select(*publish.PUBLISHED_COLUMNS)
     return _write_published(spark, wide, f"{stage_root(spark, folder)}/forecast_csv")
+
+
+# --- streaming ---------------------------------------------------------------------------------
+
+
+def _stream_days(spark: SparkSession, folder: str, run: Run) -> DataFrame:
+    from shelfcast.streaming import feed_stream
+
+    out_dir = f"{stage_root(spark, folder)}/streams/feed"
+    t = run.tables
+    # A file stream watches a folder or a glob; the bracket makes the single
+    # feed file a glob that matches only itself.
+    source = f"{folder.rstrip('/')}/unit_feed.parque[t]"
+    q, side = feed_stream.start_resolution(spark, source, t.calendar, t.wide, run.last_date, out_dir)
+    q.awaitTermination()
+    side.awaitTermination()
+    return feed_stream.current_days(spark, out_dir)
+
+
+def feed_stream_item_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved feed units per store, item and month, kept by a restartable streaming job."""
+    from shelfcast.streaming import feed_stream
+
+    run = run_for(spark, folder)
+    return feed_stream.item_months(_stream_days(spark, folder, run))
+
+
+def feed_stream_store_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily store totals of resolved feed units, kept by a restartable streaming job."""
+    from shelfcast.streaming import feed_stream
+
+    run = run_for(spark, folder)
+    return feed_stream.store_days(_stream_days(spark, folder, run))
+
+
+def feed_stream_forecast_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-to-date feed actuals (from the streaming job) against the published leaf forecasts."""
+    from shelfcast.operators import feed
+
+    run = run_for(spark, folder)
+    days = _stream_days(spark, folder, run)
+    t = run.tables
+    months = feed.merge_item_months(
+        run.item_months, feed.priced_feed_months(days, t.calendar, t.prices, t.wide)
+    )
+    return forecasts_vs_actuals(run, run.naive_year_end(), months)
