@@ -511,8 +511,14 @@ def approx_daily_units_quantiles(spark: SparkSession, folder: str, accuracy: int
     """Approximate quartiles and 99th percentile of daily units per department, from each series' first sale."""
     packed = ingest.packed_sales(load_tables(spark, folder))
     first = F.array_position(F.transform("units", lambda x: F.coalesce(x > 0, F.lit(False))), True)
-    cells = packed.select("dept_id", first.alias("_first"), F.posexplode("units").alias("pos", "v")).where(
-        (F.col("_first") > 0) & (F.col("pos") >= F.col("_first") - 1) & F.col("v").isNotNull()
+    # Explode only each row's tail from its first sale on, so the position
+    # search runs once per row rather than once per cell.
+    tail = F.slice("units", F.col("_first"), F.size("units") - F.col("_first") + 1)
+    cells = (
+        packed.select("dept_id", "units", first.alias("_first"))
+        .where(F.col("_first") > 0)
+        .select("dept_id", F.explode(tail).alias("v"))
+        .where(F.col("v").isNotNull())
     )
     agg = cells.groupBy("dept_id").agg(
         F.count(F.lit(1)).alias("cells"),
