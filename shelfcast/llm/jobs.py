@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.language import learn_languages, predict_language
+from shelfcast.llm.mixing import mixture
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.similar import similar_documents
+from shelfcast.llm.spots import compared_with_edits
 from shelfcast.llm.subwords import vocabulary_path
 from shelfcast.llm.token_files import read_tokens, write_tokens
 from shelfcast.llm.toxicity import ToxicTagger, learn_toxicity, score_toxicity
@@ -63,3 +65,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """All documents written to token files in doc_id order and read back, with each one's place and checksum."""
     return read_tokens(write_tokens(documents(spark, folder), vocabulary_path()))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's sampling probability under the raked shares of sources, languages and topics."""
+    return mixture(documents(spark, folder))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, compared with that of an edited text and of the next document."""
+    return compared_with_edits(documents(spark, folder))
