@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.language import learn_languages, predict_language
 from shelfcast.llm.mixing import mixture
+from shelfcast.llm.neighbours import nearest
 from shelfcast.llm.packing import pack_documents
+from shelfcast.llm.passages import repeated_passages
+from shelfcast.llm.scoring import score_texts
 from shelfcast.llm.similar import similar_documents
 from shelfcast.llm.spots import compared_with_edits
 from shelfcast.llm.subwords import vocabulary_path
@@ -75,3 +78,22 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, compared with that of an edited text and of the next document."""
     return compared_with_edits(documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth id."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def passages_seen_before(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that repeats one of an earlier document."""
+    return repeated_passages(documents(spark, folder))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Word statistics and language-model scores of every document; fold 2 of 7 is held out of training."""
+    docs = documents(spark, folder)
+    return score_texts(docs, docs.where(fold(7) != 2), vocabulary_path()).select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -20,7 +20,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 from shelfcast.llm.lookup import Lookup
-from shelfcast.llm.words import slices, word_hashes, word_spans
+from shelfcast.llm.words import mix, slices, word_hashes, word_spans
 
 VOCABULARY = "word_bpe_49k.json"
 #: The id that ends a document.
@@ -38,6 +38,28 @@ _SOLID = np.zeros(256, dtype=bool)
 _SOLID[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
 
+def units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, ends, first, cut)``: words with closing punctuation cut off, and the numbers of the words cut."""
+    starts, ends, first = word_spans(data, offsets)
+    close = ends.copy()
+    for _ in range(3):  # longer runs of punctuation stay with their word
+        close -= (close - 1 > starts) & _CLOSING[data[close - 1]]
+    before = data[close - 1]
+    western = (before >= 0x80) & (before != 0x97) & (before != 0xB7) & (data[np.maximum(close - 2, 0)] == 0xC3)
+    close = np.where((_SOLID[before] | western) & (close > starts), close, ends)
+    cut = np.flatnonzero(close < ends)
+    return np.insert(starts, cut + 1, close[cut]), np.insert(close, cut + 1, ends[cut]), first, cut
+
+
+def whole_words(keys: np.ndarray, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each whole word from those of its parts, and the number of each word's first part."""
+    words = np.arange(len(keys) - len(cut))
+    at = words + np.searchsorted(cut, words)
+    whole = keys[at]
+    whole[cut] = mix(whole[cut] * np.uint64(5) + keys[at[cut] + 1])
+    return whole, at
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     """The tokenizer file in ``folder``, or in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -93,20 +115,14 @@ class Encoder:
         else:
             self.new = Lookup(self.keys[known:])
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Yield ``(first row, ids, row offsets)`` slice by slice, without end ids; null is empty."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield ``(first row, ids, word places, word hashes, first words)`` slice by slice, without end ids.
+
+        ``word places`` has each word's first id and the number of ids;
+        ``first words`` each row's first word and the number of words.
+        """
         for row, data, offsets in slices(texts):
-            starts, ends, first = word_spans(data, offsets)
-            close = ends.copy()
-            for _ in range(3):  # longer runs of punctuation stay with their word
-                close -= (close - 1 > starts) & _CLOSING[data[close - 1]]
-            before = data[close - 1]
-            western = (before >= 0x80) & (before != 0x97) & (before != 0xB7) & (data[np.maximum(close - 2, 0)] == 0xC3)
-            close = np.where((_SOLID[before] | western) & (close > starts), close, ends)
-            cut = np.flatnonzero(close < ends)
-            starts = np.insert(starts, cut + 1, close[cut])
-            ends = np.insert(close, cut + 1, ends[cut])
-            first = first + np.searchsorted(cut, first)
+            starts, ends, first, cut = units(data, offsets)
             keys = word_hashes(data, starts, ends)
             at = self._find(keys)
             missed = np.flatnonzero(at < 0)
@@ -121,7 +137,8 @@ class Encoder:
             sizes = self.ends[at + 1] - self.ends[at]
             done = np.concatenate([[0], np.cumsum(sizes)])
             ids = self.ids[np.arange(done[-1]) + np.repeat(self.ends[at] - done[:-1], sizes)]
-            yield row, ids, done[first]
+            words, parts = whole_words(keys, cut)
+            yield row, ids, done[np.append(parts, len(keys))], words, first
 
 
 @lru_cache(maxsize=1)
@@ -132,6 +149,7 @@ def encoder(path: str) -> Encoder:
 
 def document_ids(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
     """The ids of each whole text with the end id, in row order."""
-    for _, ids, offsets in encoder(path).encode(texts):
+    for _, ids, places, _, first in encoder(path).encode(texts):
+        offsets = places[first]
         for a, b in zip(offsets[:-1], offsets[1:]):
             yield np.append(ids[a:b], np.uint32(END))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -204,3 +205,19 @@ def score_toxicity(docs: DataFrame, tagger: ToxicTagger | None) -> DataFrame:
         score,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double, spans array<struct<start:long,end:long>>",
     )
+
+
+def without_toxic(docs: DataFrame, tagger: ToxicTagger | None) -> DataFrame:
+    """``docs`` without the rows that score 0.5 or more, judged row by row from their text."""
+
+    @F.pandas_udf("double")
+    def score(texts):
+        scores = np.zeros(len(texts))
+        for row, data, offsets in slices(pa.array(texts, pa.string(), from_pandas=True)) if tagger else ():
+            p, _, _, first = tagger.tag(data, offsets)
+            some = np.flatnonzero(np.diff(first))
+            if len(some):
+                scores[row + some] = np.maximum.reduceat(p, first[some])
+        return pd.Series(scores)
+
+    return docs.where(score(F.col("text").cast("string")) < 0.5)
