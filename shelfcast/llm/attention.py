@@ -80,7 +80,7 @@ class AttentionModel:
         f += h
         e = f @ w["out"]
         e += w["bias"]
-        np.exp(np.minimum(e, 30, out=e), out=e)
+        np.exp(np.clip(e, -30, 30, out=e), out=e)
         return {"q": q, "k": k, "v": v, "a": a, "h": h, "u": u, "f": f, "e": e, "sum": e @ np.ones(e.shape[1], e.dtype)}
 
     def _train(self, texts: list[np.ndarray], draw: np.random.Generator) -> None:
