@@ -20,7 +20,8 @@ def accuracy(
 ) -> DataFrame:
     """Score forecasts against the node series at the same node, measure and month.
 
-    ``e = y - mean``; steps without an actual are skipped.  MASE is scaled by
+    ``e = y - mean``; steps without an actual are skipped, and a node that has
+    none keeps its row with null scores.  MASE is scaled by
     the mean absolute seasonal difference over months up to ``cutoff``.  A
     MAPE term with ``y = 0`` is infinite unless ``e = 0``, when it is skipped.
     ``actual_upto`` optionally limits which months count as actuals.
@@ -29,9 +30,7 @@ def accuracy(
     actual = series.select(*by, "node_id", "measure", "month", F.col("y").alias("actual"))
     if actual_upto is not None:
         actual = actual.where(F.col("month") <= actual_upto)
-    j = forecasts.join(actual, [*by, "node_id", "measure", "month"], "inner").where(
-        F.col("actual").isNotNull() & F.col("mean").isNotNull()
-    )
+    j = forecasts.join(actual, [*by, "node_id", "measure", "month"], "left")
     e = F.col("actual") - F.col("mean")
     ape = (
         F.when((F.col("actual") == 0) & (e == 0), F.lit(None).cast("double"))

@@ -11,40 +11,15 @@ one with the weekly prices.  A price is constant within its week, so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import month_start
 from shelfcast.sources.tables import ITEM_KEYS, LEAF_KEYS, WIDE_KEYS, SalesTables
 
-# Distinct repeated keys up to this many are removed through a broadcast of the
-# repeated keys; beyond it, through a shuffle of the packed rows.
-COPY_BROADCAST_LIMIT = 2_000_000
-
-
-def drop_copies(df: DataFrame, key: str, broadcast_limit: int = COPY_BROADCAST_LIMIT) -> DataFrame:
-    """Keep one row per ``key`` where rows sharing the key are exact copies.
-
-    Only the key column is shuffled to find repeated keys.  When their number
-    is within ``broadcast_limit`` the unique rows pass through untouched and
-    only the repeated ones are de-duplicated; otherwise all rows are.
-    """
-    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
-    n = repeated.count()
-    if n == 0:
-        return df
-    if n > broadcast_limit:
-        return df.dropDuplicates([key])
-    hot = F.broadcast(repeated)
-    unique = df.join(hot, key, "left_anti")
-    copies = df.join(hot, key, "left_semi").dropDuplicates([key])
-    return unique.unionByName(copies)
-
-
 def packed_sales(tables: SalesTables) -> DataFrame:
     """One row per distinct id with its day values in one array column ``units``."""
-    packed = tables.wide.select(*WIDE_KEYS, F.array(*tables.day_cols).alias("units"))
-    return drop_copies(packed, "id")
+    return tables.wide.select(*WIDE_KEYS, F.array(*tables.day_cols).alias("units")).dropDuplicates(["id"])
 
 
 def day_index(tables: SalesTables) -> DataFrame:
@@ -70,33 +45,22 @@ def week_prices(tables: SalesTables) -> DataFrame:
     )
 
 
-def weekly_units(tables: SalesTables, broadcast_limit: int = COPY_BROADCAST_LIMIT) -> DataFrame:
+def weekly_units(tables: SalesTables) -> DataFrame:
     """Units per id, item, store, retail week and month (a week can straddle two months).
 
-    The wide table is scanned once.  Rows that share an id are exact copies,
-    so a group's sum over ``k`` copies is ``k`` times the true sum; ``k`` comes
-    from a broadcast of the repeated ids and the sum is divided by it exactly.
-    Beyond ``broadcast_limit`` repeated ids the packed rows are de-duplicated
-    by a shuffle instead.
+    The wide table is scanned once.  Rows that share an id are exact copies and
+    every cell is exploded, nulls too, so a group of ``k`` copies has ``k``
+    cells for each day of its week in its month: its sum is scaled back by
+    exactly that.
     """
+    days = day_index(tables)
+    week = Window.partitionBy("wm_yr_wk", "month")
+    days = days.withColumn("days", F.count(F.lit(1)).over(week)).select("pos", "wm_yr_wk", "month", "days")
     packed = tables.wide.select(*WIDE_KEYS, F.array(*tables.day_cols).alias("units"))
-    repeated = tables.wide.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).where(
-        F.col("copies") > 1
-    )
-    n = repeated.count()
-    if n > broadcast_limit:
-        packed = packed.dropDuplicates(["id"]).withColumn("copies", F.lit(1))
-    elif n > 0:
-        packed = packed.join(F.broadcast(repeated), "id", "left")
-    else:
-        packed = packed.withColumn("copies", F.lit(1))
-    cells = packed.select(
-        *WIDE_KEYS,
-        F.coalesce("copies", F.lit(1)).cast("long").alias("copies"),
-        F.posexplode("units").alias("pos", "qty_sold"),
-    ).join(F.broadcast(day_index(tables)), "pos", "left")
+    cells = packed.select(*WIDE_KEYS, F.posexplode("units").alias("pos", "qty_sold")).join(F.broadcast(days), "pos")
+    copies = F.count(F.lit(1)) / F.max("days")
     return cells.groupBy("id", *ITEM_KEYS, "wm_yr_wk", "month").agg(
-        (F.sum("qty_sold") / F.max("copies")).cast("bigint").alias("qty")
+        (F.sum("qty_sold") / copies).cast("bigint").alias("qty")
     )
 
 
@@ -187,8 +151,6 @@ def price_week_gaps(tables: SalesTables) -> DataFrame:
 
 
 def _week_order():
-    from pyspark.sql import Window
-
     return Window.orderBy("week_start", "wm_yr_wk")
 
 
@@ -220,9 +182,9 @@ def validate_daily_units(tables: SalesTables) -> DataFrame:
 
     rows = per_row.select("id", "store_id", "item_id", "dept_id").distinct()
     flagged = (
-        rows.join(conflicted("store_id", "state_id"), "store_id", "left")
+        rows.join(F.broadcast(conflicted("store_id", "state_id")), "store_id", "left")  # at most a row for each store
         .join(conflicted("item_id", "dept_id"), "item_id", "left")
-        .join(conflicted("dept_id", "cat_id"), "dept_id", "left")
+        .join(F.broadcast(conflicted("dept_id", "cat_id")), "dept_id", "left")  # at most a row for each department
         .groupBy("id")
         .agg(
             F.max(

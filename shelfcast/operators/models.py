@@ -245,31 +245,24 @@ def _lags(x: np.ndarray, lags: list[int], start: int) -> np.ndarray:
     return np.column_stack([x[start - k : len(x) - k] for k in lags]) if lags else np.empty((len(x) - start, 0))
 
 
-def _hr_fit(w: np.ndarray, ar: list[int], ma: list[int], const: bool):
-    """Hannan-Rissanen: long AR for innovations, then one least-squares fit of the ARMA."""
-    n = len(w)
-    long = min(max(ar + ma + [1]) + 4, max(1, n // 3))
-    x = _lags(w, list(range(1, long + 1)), long)
-    target = w[long:]
-    design = np.column_stack([np.ones(len(target)), x])
-    coef, *_ = np.linalg.lstsq(design, target, rcond=None)
-    innov = np.zeros(n)
-    innov[long:] = target - design @ coef
-    start = max(ar + ma + [0]) + long
-    if n - start < 5:
-        return None
-    cols = [_lags(w, ar, start), _lags(innov, ma, start)]
-    if const:
-        cols.insert(0, np.ones((n - start, 1)))
-    design = np.column_stack(cols) if any(c.shape[1] for c in cols) else np.empty((n - start, 0))
-    y = w[start:]
-    if design.shape[1]:
-        beta, *_ = np.linalg.lstsq(design, y, rcond=None)
-        res = y - design @ beta
-    else:
-        beta = np.empty(0)
-        res = y.copy()
-    return beta, res, start
+def _innovations(w: np.ndarray, order: int) -> np.ndarray:
+    """Residuals of a long autoregression, 0 for the first ``order`` values."""
+    design = np.column_stack([np.ones(len(w) - order), _lags(w, list(range(1, order + 1)), order)])
+    coef, *_ = np.linalg.lstsq(design, w[order:], rcond=None)
+    return np.concatenate([np.zeros(order), w[order:] - design @ coef])
+
+
+def _hr_fit(w: np.ndarray, innov: np.ndarray, ar: list[int], ma: list[int], const: bool, start: int):
+    """Hannan-Rissanen: one least-squares fit of the ARMA to the values from ``start`` on."""
+    design = np.column_stack([np.ones((len(w) - start, int(const))), _lags(w, ar, start), _lags(innov, ma, start)])
+    beta, *_ = np.linalg.lstsq(design, w[start:], rcond=None)
+    return beta, w[start:] - design @ beta
+
+
+def _settles(coefs: np.ndarray, lags: list[int], sign: float) -> bool:
+    """Whether shocks die out: all inverse roots of the lag polynomial lie well inside the unit circle."""
+    roots = np.roots(_expand(dict(zip(lags, coefs)), sign))
+    return not len(roots) or float(np.abs(roots).max()) < 0.98
 
 
 def _expand(coefs: dict[int, float], sign: float) -> np.ndarray:
@@ -282,6 +275,21 @@ def _expand(coefs: dict[int, float], sign: float) -> np.ndarray:
 
 
 def fit_arima(y: np.ndarray, m: int, horizon: int, seasonal_strength: float | None = None) -> dict:
+    """Search subset ARIMA models by AICc and forecast with the best.
+
+    Differences follow the seasonal strength and the stationarity test.  All
+    candidates are scored on the same observations of the series in units of its
+    own spread, so that the choice depends neither on their lags nor on the
+    unit.  Explosive and non-invertible candidates are left out.
+    """
+    unit = float(np.std(y)) or 1.0
+    fit = _fit_arima(y / unit, m, horizon, seasonal_strength)
+    if fit:
+        fit |= {"mean": fit["mean"] * unit, "variance": fit["variance"] * unit**2, "resid": fit["resid"] * unit}
+    return fit
+
+
+def _fit_arima(y: np.ndarray, m: int, horizon: int, seasonal_strength: float | None) -> dict:
     n = len(y)
     big_d = 0
     if n >= 2 * m + 1:
@@ -293,23 +301,24 @@ def fit_arima(y: np.ndarray, m: int, horizon: int, seasonal_strength: float | No
         big_d = 1 if seasonal_strength >= 0.64 else 0
     w = _diff(y, m) if big_d else y.copy()
     d = 0
-    while d < 2 and len(w) > 8 and not kpss_stationary(w):
+    while d + big_d < 2 and len(w) > 8 and not kpss_stationary(w):
         w = _diff(w, 1)
         d += 1
     const = d + big_d <= 1
-    seasonal_ok = len(w) > 2 * m + 6
+    long = max(1, min(len(w) // 5, 8))
+    seasonal_ok = len(w) - m - long >= 16
+    start = long + (m if seasonal_ok else min(2, len(w) // 4))
+    innov = _innovations(w, long)
     best = None
     for p, q, sp, sq in itertools.product(range(3), range(3), range(2), range(2)):
-        if (sp or sq) and not seasonal_ok:
-            continue
-        if p + q + sp + sq > 4:
+        if (sp or sq) and not seasonal_ok or max(p, q) > start - long or p + q + sp + sq > 4:
             continue
         ar = list(range(1, p + 1)) + ([m] if sp else [])
         ma = list(range(1, q + 1)) + ([m] if sq else [])
-        fit = _hr_fit(w, ar, ma, const)
-        if fit is None:
+        beta, res = _hr_fit(w, innov, ar, ma, const, start)
+        own = beta[int(const) :]
+        if not _settles(own[: len(ar)], ar, -1.0) or not _settles(own[len(ar) :], ma, 1.0):
             continue
-        beta, res, start = fit
         k = len(beta) + 1
         ne = len(res)
         if ne - k - 1 <= 0:
@@ -371,7 +380,7 @@ def fit_arima(y: np.ndarray, m: int, horizon: int, seasonal_strength: float | No
             v -= ar_poly[k] * psi[j - k]
         psi[j] = v
     var = sigma2 * np.cumsum(psi**2)
-    spec = f"ARIMA({p},{d},{q})({sp},{big_d},{sq})[{m}]" + (" w/ const" if const else "")
+    spec = f"ARIMA(ar={ar}, d={d}, ma={ma}, D={big_d})[{m}]" + (" w/ const" if const else "")
     resid = np.concatenate([np.full(n - len(e), np.nan), e])
     return {"mean": fc, "variance": var, "resid": resid, "spec": spec}
 

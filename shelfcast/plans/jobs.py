@@ -9,6 +9,7 @@ table read back.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -214,7 +215,7 @@ def prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal-naive node forecasts with central intervals at five levels."""
     fc = seasonal_naive_forecast(spark, folder)
     iv = publish.intervals(fc)
-    return iv.select(*FC_OUT[:-1], "level_pct", "mean", "lower", "upper")
+    return iv.select(*FC_OUT[:-2], "level_pct", "mean", "lower", "upper")
 
 
 def monthly_totals_from_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,7 +349,7 @@ def feed_item_months(spark: SparkSession, folder: str) -> DataFrame:
     """Item-month stage table extended with the feed's months (an idempotent merge)."""
     run = run_for(spark, folder)
     out = feed_month_table(run).select(*ITEM_KEYS, "month", "qty_sold", "sales_amount")
-    return stage.publish(out, f"{stage_root(spark, folder)}/item_months", label="with_feed")
+    return stage.publish(out, f"{stage_root(spark, folder)}/item_months_with_feed")
 
 
 def extended_leaf_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -558,15 +559,25 @@ def monthly_reforecast(spark: SparkSession, folder: str, origins=None) -> DataFr
     return wide.select("origin", *publish.PUBLISHED_COLUMNS)
 
 
+def _input_mark(run: Run) -> str:
+    """A hash of the names, sizes and times of the history's input files."""
+    files = [t.select("_metadata.*") for t in (run.tables.wide, run.tables.calendar, run.tables.prices)]
+    names = functools.reduce(DataFrame.unionByName, files).select(
+        "file_path", "file_size", "file_modification_time"
+    ).distinct()
+    mark = names.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)")).alias("mark")).first()["mark"]
+    return f"{int(mark or 0) % 2**64:016x}"
+
+
 def forecast_run_resumable(spark: SparkSession, folder: str, run_id: str = "default") -> DataFrame:
     """Ingest, preparation and forecasting as stages handing over through saved tables.
 
     Each stage's output is saved under the run's folder; a rerun with the same
     ``run_id`` reads every finished stage back and starts at the first one
-    that has no saved output.
+    that has no saved output.  Changed input files start a new run.
     """
     run = run_for(spark, folder)
-    root = f"{stage_root(spark, folder)}/runs/{run_id}"
+    root = f"{stage_root(spark, folder)}/runs/{run_id}-{_input_mark(run)}"
 
     def stage_table(name: str, build):
         saved = stage.read_latest(spark, f"{root}/{name}")

@@ -15,6 +15,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,7 +60,9 @@ def latest_version(spark: SparkSession, table_dir: str, label: str | None = None
     """Newest logged version of a stage table (optionally with a given label), or None."""
     try:
         log = spark.read.schema(_LOG_SCHEMA).json(f"{table_dir}/_versions")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if label is not None:
         log = log.where(F.col("label") == label)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -79,30 +80,38 @@ def _reader(spark: SparkSession, fmt: str):
     return reader
 
 
+def _load(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
+    """Read with declared types; CSV columns are found by their names in the header, in any order."""
+    if fmt != "csv":
+        return _reader(spark, fmt).schema(schema).load(path)
+    types = {f.name: f.dataType for f in schema}
+    header = _reader(spark, fmt).load(path).columns
+    found = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+    return _reader(spark, fmt).schema(found).load(path).select(*schema.names)
+
+
 def read_wide_sales(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[DataFrame, list[str]]:
     """Read the wide sales table; returns the DataFrame and its ordered day columns.
 
     The header is read once to learn the day columns (for Parquet this reads
     only the footer); the scan itself uses the declared schema.
     """
-    header = _reader(spark, fmt).load(path).columns
-    days = day_columns(header)
+    days = day_columns(_reader(spark, fmt).load(path).columns)
     if not days:
         raise ValueError(f"no day columns d_N in {path}")
-    df = _reader(spark, fmt).schema(wide_sales_schema(days)).load(path)
-    return df, days
+    return _load(spark, path, fmt, wide_sales_schema(days)), days
 
 
 def read_calendar(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return _reader(spark, fmt).schema(CALENDAR_SCHEMA).load(path)
+    return _load(spark, path, fmt, CALENDAR_SCHEMA)
 
 
 def read_prices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return _reader(spark, fmt).schema(PRICE_SCHEMA).load(path)
+    return _load(spark, path, fmt, PRICE_SCHEMA)
 
 
 def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return _reader(spark, fmt).schema(FEED_SCHEMA).load(path)
+    return _load(spark, path, fmt, FEED_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -121,13 +130,18 @@ class SalesTables:
 
 
 def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> SalesTables:
-    """Load ``store_item_days``, ``calendar_days``, ``week_prices`` and ``unit_feed`` from a folder."""
+    """Load ``store_item_days``, ``calendar_days`` and ``week_prices`` from a folder, and ``unit_feed`` if it is there."""
 
     def path(name: str) -> str:
         return f"{folder.rstrip('/')}/{name}.{fmt}"
 
     wide, days = read_wide_sales(spark, path("store_item_days"), fmt)
-    feed = read_feed(spark, path("unit_feed"), fmt)
+    try:
+        feed = read_feed(spark, path("unit_feed"), fmt)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        feed = None
     return SalesTables(
         wide=wide,
         day_cols=days,
