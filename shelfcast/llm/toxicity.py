@@ -27,8 +27,8 @@ CHAIN = 64
 #: Word stems are the first so many bytes of longer words.
 STEMS = (4, 5, 6, 7, 8)
 #: Texts learned from for each label, about, and the length of the longest of them.
-TEXTS_PER_LABEL = 2_000
-LONGEST_LEARNED = 8_000
+TEXTS_PER_LABEL = 1_000
+LONGEST_LEARNED = 5_000
 STEPS = 80
 #: A feature marks toxic words if its share of toxic texts is at least so many times that of clean ones.
 PRECISE = 20
