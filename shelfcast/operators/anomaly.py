@@ -67,3 +67,19 @@ def repair(flagged: DataFrame, clean_alpha: float = 0.75) -> DataFrame:
         .otherwise(F.col("observed"))
     )
     return flagged.withColumn("observed_clean", clean)
+
+
+def repair_rules(flagged: DataFrame, scale: float = 0.75) -> DataFrame:
+    """Both repairs side by side, every value rounded half to even.
+
+    ``repaired_inside`` is that of :func:`repair`; ``repaired_scaled`` is the
+    band's edge on the outlier's side times ``scale``.
+    """
+    edge = (
+        F.when(F.col("direction") == -1, scale * F.col("recomposed_l1"))
+        .when(F.col("direction") == 1, scale * F.col("recomposed_l2"))
+        .otherwise(F.col("observed"))
+    )
+    return repair(flagged).withColumns(
+        {"repaired_inside": round_even(F.col("observed_clean")), "repaired_scaled": round_even(edge)}
+    )

@@ -79,7 +79,5 @@ def best_model(scores: DataFrame, by: list[str] | None = None) -> DataFrame:
 def winner_counts(best: DataFrame) -> DataFrame:
     """How many leaves each model wins per measure, and its share."""
     counts = best.groupBy("measure", "model").agg(F.count(F.lit(1)).alias("leaves"))
-    totals = best.groupBy("measure").agg(F.count(F.lit(1)).alias("_all"))
-    return counts.join(F.broadcast(totals), "measure").select(
-        "measure", "model", "leaves", (F.col("leaves") / F.col("_all")).alias("share")
-    )
+    total = F.sum("leaves").over(Window.partitionBy("measure"))
+    return counts.select("measure", "model", "leaves", (F.col("leaves") / total).alias("share"))

@@ -13,7 +13,7 @@ by a separate global de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import month_start
@@ -185,3 +185,58 @@ def merge_item_months(history: DataFrame, feed_months: DataFrame) -> DataFrame:
         F.sum("qty_sold").cast("bigint").alias("qty_sold"),
         F.sum("sales_amount").cast("decimal(38,2)").alias("sales_amount"),
     )
+
+
+def restatement_impact(valid: DataFrame) -> DataFrame:
+    """Per store and sale month: units as first reported and as resolved, and how far they moved."""
+    order = F.struct("arrived_at", "rec_id")
+    days = valid.groupBy(*DAY_KEY).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by("qty", order).cast("bigint").alias("first"),
+        F.max_by("qty", order).cast("bigint").alias("last"),
+    )
+    return days.groupBy("store_id", month_start(F.col("sale_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("item_days"),
+        F.count(F.when(F.col("versions") > 1, 1)).alias("restated_days"),
+        F.sum("first").alias("first_units"),
+        F.sum("last").alias("resolved_units"),
+        F.sum(F.col("last") - F.col("first")).alias("net_change"),
+        F.sum(F.abs(F.col("last") - F.col("first"))).alias("gross_change"),
+    )
+
+
+def months_as_known(valid: DataFrame, wide: DataFrame, first_known, last_known) -> DataFrame:
+    """Monthly units per store and department as known at the end of each month from ``first_known`` to ``last_known``.
+
+    A record changes its day by its quantity less that of the record before
+    it, from the month of its arrival on.  What was known at a month end is
+    the sum of the changes until then, so no record is repeated per month end.
+    """
+    before = F.lag("qty", 1, 0).over(Window.partitionBy(*DAY_KEY).orderBy("arrived_at", "rec_id"))
+    arrived = F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / F.lit(86_400_000_000)).cast("int"))
+    changes = valid.select(
+        "store_id",
+        "item_id",
+        month_start(F.col("sale_date")).alias("month"),
+        month_start(arrived).alias("since"),
+        (F.col("qty") - before).cast("bigint").alias("change"),
+    )
+    by_item = changes.groupBy("store_id", "item_id", "month", "since").agg(F.sum("change").alias("change"))
+    depts = wide.groupBy("store_id", "item_id").agg(F.min("dept_id").alias("dept_id"))
+    leaf = ["store_id", "dept_id", "month"]
+    moves = by_item.join(depts, ["store_id", "item_id"]).groupBy(*leaf, "since").agg(F.sum("change").alias("change"))
+    months = moves.groupBy(*leaf).agg(
+        F.collect_list(F.struct("since", "change")).alias("moves"), F.sum("change").alias("final_units")
+    )
+    ends = F.sequence(F.greatest("month", F.lit(first_known)), F.lit(last_known), F.expr("interval 1 month"))
+    known = months.where(F.col("month") <= F.lit(last_known)).select("*", F.explode(ends).alias("end"))
+    units = F.aggregate(
+        "moves", F.lit(0).cast("bigint"), lambda acc, x: acc + F.when(x["since"] <= F.col("end"), x["change"]).otherwise(0)
+    )
+    return known.withColumn("known_units", units).select(
+        F.last_day("end").alias("known_at"),
+        *leaf,
+        "known_units",
+        "final_units",
+        (F.col("final_units") - F.col("known_units")).alias("still_to_come"),
+    )

@@ -71,10 +71,16 @@ def item_months(tables: SalesTables) -> DataFrame:
     price over days with both (0 if none), so unpriced units count in quantity
     only.
     """
+    return priced_item_months(tables).drop("unpriced_qty")
+
+
+def priced_item_months(tables: SalesTables) -> DataFrame:
+    """Item months with ``unpriced_qty``, the units sold in weeks without a price."""
     weekly = weekly_units(tables)
     priced = weekly.join(week_prices(tables), ["store_id", "item_id", "wm_yr_wk"], "left")
     return priced.groupBy(*ITEM_KEYS, "month").agg(
         F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("qty_sold"),
+        F.coalesce(F.sum(F.when(F.col("sell_price").isNull(), F.col("qty"))), F.lit(0)).cast("bigint").alias("unpriced_qty"),
         F.coalesce(F.sum(F.col("qty") * F.col("sell_price")), F.lit(0))
         .cast("decimal(38,2)")
         .alias("sales_amount"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import per_day
@@ -49,34 +49,28 @@ def fill_gaps(
     """Insert the months missing inside each series' own span.
 
     Inserted rows get 0 in ``zero_cols``, the series' values of ``carry`` and
-    null elsewhere; ``flag`` (if given) marks them.  Each series' span is
-    expanded in place from its min and max month, so no row leaves its
-    series' partition except through one shuffle by key.
+    null elsewhere; ``flag`` (if given) marks them.  Each row is expanded up
+    to the month before the next one, so the table is read once.
     """
-    carry = carry or []
-    spans = df.groupBy(*keys).agg(
-        F.min(index).alias("_lo"),
-        F.max(index).alias("_hi"),
-        *[F.first(c, ignorenulls=True).alias(c) for c in carry],
-    )
-    full = spans.select(
-        *keys,
-        *carry,
-        F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias(index),
-    )
-    present = df.withColumn("_present", F.lit(True))
-    joined = full.join(present.drop(*carry), [*keys, index], "left")
+    kept = {*keys, *(carry or [])}
+    following = F.lead(index).over(Window.partitionBy(*keys).orderBy(index))
+    last = F.greatest(F.add_months(following, -1), F.col(index))
+    months = df.withColumn("_months", F.sequence(index, last, F.expr("interval 1 month")))
+    rows = months.select("*", F.posexplode("_months").alias("_gap", "_month"))
+    own = F.col("_gap") == 0
     cols = []
     for c in df.columns:
-        if c in keys or c == index:
+        if c == index:
+            cols.append(F.col("_month").alias(c))
+        elif c in kept:
             cols.append(F.col(c))
         elif c in zero_cols:
-            cols.append(F.when(F.col("_present"), F.col(c)).otherwise(F.lit(0)).cast(df.schema[c].dataType).alias(c))
+            cols.append(F.when(own, F.col(c)).otherwise(F.lit(0)).cast(df.schema[c].dataType).alias(c))
         else:
-            cols.append(F.col(c))
+            cols.append(F.when(own, F.col(c)).alias(c))
     if flag:
-        cols.append(F.col("_present").isNull().alias(flag))
-    return joined.select(*cols)
+        cols.append((~own).alias(flag))
+    return rows.select(*cols)
 
 
 def series_readiness(rates: DataFrame) -> DataFrame:

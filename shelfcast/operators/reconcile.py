@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.hierarchy import NODE_COLS, NODE_KEYS
+from shelfcast.functions.columns import node_id
+from shelfcast.operators.hierarchy import NODE_COLS
 
 _DIM = ["cat_id", "dept_id", "state_id", "store_id"]
 
@@ -122,3 +123,42 @@ def min_trace(base: DataFrame, group: list[str]) -> DataFrame:
     schema = base.select(*cols).schema
     b = base.select(*cols, F.col("weight").cast("double").alias("weight"))
     return b.groupBy(*group).applyInPandas(lambda pdf: _min_trace_group(pdf, group), schema)
+
+
+def _with_parents(rows: DataFrame) -> DataFrame:
+    """Each node's rows once per parent: one key coarser by product, and one by geography."""
+    none = F.lit(None).cast("string")
+    level = F.col("level")
+    has_dept, has_cat = level.bitwiseAND(4) == 0, level.bitwiseAND(8) == 0
+    has_store, has_state = level.bitwiseAND(1) == 0, level.bitwiseAND(2) == 0
+    by_product = node_id(
+        level + F.when(has_dept, 4).otherwise(8), F.when(has_dept, F.col("cat_id")), none, F.col("state_id"), F.col("store_id")
+    )
+    by_place = node_id(
+        level + F.when(has_store, 1).otherwise(2), F.col("cat_id"), F.col("dept_id"), F.when(has_store, F.col("state_id")), none
+    )
+    parents = F.array(
+        F.struct(F.lit("product").alias("side"), F.when(has_cat, by_product).alias("parent_id")),
+        F.struct(F.lit("place").alias("side"), F.when(has_state, by_place).alias("parent_id")),
+    )
+    return rows.select("*", F.inline(parents)).where(F.col("parent_id").isNotNull())
+
+
+def coherence(forecasts: DataFrame, nodes: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Largest gap between a parent's mean and its children's sum, per measure, model and step.
+
+    ``nodes`` lists every node of the hierarchy.  A parent is compared with a
+    set of children only where all of them, and the parent, have a mean.
+    """
+    step = ["measure", "model", "h"]
+    sums = _with_parents(forecasts).groupBy(*step, "parent_id", "side").agg(
+        F.count("mean").alias("present"), F.sum("mean").alias("total")
+    )
+    wanted = _with_parents(nodes).groupBy("parent_id", "side").agg(F.count(F.lit(1)).alias("children"))
+    parents = forecasts.select(*step, "month", F.col("node_id").alias("parent_id"), "mean")
+    pairs = parents.join(sums, [*step, "parent_id"], "left").join(wanted, ["parent_id", "side"], "left")
+    gap = F.when(F.col("present") == F.col("children"), F.abs(F.col("mean") - F.col("total")))
+    within = gap <= tolerance * F.greatest(F.lit(1.0), F.abs("mean"))
+    return pairs.groupBy(*step, "month").agg(
+        F.count(gap).alias("comparisons"), F.max(gap).alias("max_gap"), F.min(within).alias("coherent")
+    ).select("measure", "model", "h", "month", "comparisons", "max_gap", "coherent")

@@ -12,7 +12,7 @@ import datetime as dt
 import functools
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators import evaluate, hierarchy, ingest, naive, panel, publish, reconcile
@@ -262,10 +262,9 @@ def rolling_origin_backtest(spark: SparkSession, folder: str, cutoffs=None, hori
     by = ["cutoff"]
     cands = run.naive_candidates(F.col("cutoff"), horizon, s, by)
     scores = run.holdout_scores(cands, F.col("cutoff"), s, by)
-    best = evaluate.best_model(scores, by).select(*by, "node_id", "measure", "model", F.lit(True).alias("_win"))
-    out = scores.join(best, [*by, "node_id", "measure", "model"], "left")
-    winner = F.when(F.col("level") == 0, F.coalesce("_win", F.lit(False)))
-    return out.select("cutoff", *SCORE_OUT[:-3], "rmse", "mase", "mape", winner.alias("winner"))
+    place = F.row_number().over(Window.partitionBy(*by, "node_id", "measure").orderBy(*evaluate.rank_key()))
+    winner = F.when(F.col("level") == 0, place == 1)
+    return scores.select("cutoff", *SCORE_OUT[:-3], "rmse", "mase", "mape", winner.alias("winner"))
 
 
 def _default_origins(run: Run) -> list[dt.date]:
@@ -277,7 +276,7 @@ def _default_origins(run: Run) -> list[dt.date]:
 # --- feed ----------------------------------------------------------------------------
 
 
-def _classified(run: Run) -> DataFrame:
+def classified_feed(run: Run) -> DataFrame:
     from shelfcast.operators import feed
 
     t = run.tables
@@ -289,7 +288,7 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     from shelfcast.operators import feed
 
     run = run_for(spark, folder)
-    q = feed.quarantine(_classified(run))
+    q = feed.quarantine(classified_feed(run))
     return stage.publish(q, f"{stage_root(spark, folder)}/feed_quarantine")
 
 
@@ -298,7 +297,7 @@ def feed_clean_daily(spark: SparkSession, folder: str) -> DataFrame:
     from shelfcast.operators import feed
 
     run = run_for(spark, folder)
-    days = feed.resolve_days(feed.valid_records(_classified(run)))
+    days = feed.resolve_days(feed.valid_records(classified_feed(run)))
     out = days.select("store_id", "item_id", "sale_date", "qty", "rec_id", "arrived_at", "versions")
     return stage.publish(out, f"{stage_root(spark, folder)}/feed_clean_daily")
 
@@ -308,7 +307,7 @@ def feed_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     from shelfcast.operators import feed
 
     run = run_for(spark, folder)
-    return feed.key_conflicts(feed.valid_records(_classified(run)))
+    return feed.key_conflicts(feed.valid_records(classified_feed(run)))
 
 
 def feed_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,7 +315,7 @@ def feed_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     from shelfcast.operators import feed
 
     run = run_for(spark, folder)
-    return feed.late_arrivals(feed.valid_records(_classified(run)))
+    return feed.late_arrivals(feed.valid_records(classified_feed(run)))
 
 
 def feed_lateness_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,7 +323,7 @@ def feed_lateness_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from shelfcast.operators import feed
 
     run = run_for(spark, folder)
-    return feed.lateness_quantiles(feed.valid_records(_classified(run)))
+    return feed.lateness_quantiles(feed.valid_records(classified_feed(run)))
 
 
 def feed_batch_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,17 +331,23 @@ def feed_batch_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     from shelfcast.operators import feed
 
     run = run_for(spark, folder)
-    return feed.batch_file_audit(_classified(run))
+    return feed.batch_file_audit(classified_feed(run))
+
+
+def feed_only_months(run: Run) -> DataFrame:
+    """Item months of the resolved, priced feed days alone."""
+    from shelfcast.operators import feed
+
+    t = run.tables
+    days = feed.resolve_days(feed.valid_records(classified_feed(run)))
+    return feed.priced_feed_months(days, t.calendar, t.prices, t.wide)
 
 
 def feed_month_table(run: Run) -> DataFrame:
     """History item months merged with the resolved, priced feed days."""
     from shelfcast.operators import feed
 
-    t = run.tables
-    days = feed.resolve_days(feed.valid_records(_classified(run)))
-    months = feed.priced_feed_months(days, t.calendar, t.prices, t.wide)
-    return feed.merge_item_months(run.item_months, months)
+    return feed.merge_item_months(run.item_months, feed_only_months(run))
 
 
 def feed_item_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,8 +456,11 @@ def _published_long(wide: DataFrame) -> DataFrame:
 
 
 def forecasts_vs_actuals(run: Run, published: DataFrame, item_month: DataFrame | None = None) -> DataFrame:
-    """Published leaf forecasts joined with the feed's actual monthly totals."""
-    item_month = item_month if item_month is not None else feed_month_table(run)
+    """Published leaf forecasts joined with the feed's actual monthly totals.
+
+    Forecast months all follow the history, so the feed alone has their actuals.
+    """
+    item_month = item_month if item_month is not None else feed_only_months(run)
     months = item_month.groupBy("store_id", "dept_id", F.col("month").alias("key_date")).agg(
         F.sum("qty_sold").cast("double").alias("qty"), F.sum("sales_amount").cast("double").alias("sales")
     )
@@ -539,6 +547,7 @@ def monthly_reforecast(spark: SparkSession, folder: str, origins=None) -> DataFr
     run = run_for(spark, folder)
     leaf = ingest.leaf_months(feed_month_table(run))
     rates = panel.leaf_daily_rates(leaf, run.working_days).checkpoint()
+    run.__dict__["membership"] = hierarchy.membership(rates.select(*LEAF_KEYS).distinct())
     ext = hierarchy.series(hierarchy.node_rates(rates))
     if origins is None:
         origins = [add_months(run.last_month, k) for k in range(0, 12 - run.last_month.month)]
@@ -685,7 +694,5 @@ def feed_stream_forecast_tracking(spark: SparkSession, folder: str) -> DataFrame
     run = run_for(spark, folder)
     days = _stream_days(spark, folder, run)
     t = run.tables
-    months = feed.merge_item_months(
-        run.item_months, feed.priced_feed_months(days, t.calendar, t.prices, t.wide)
-    )
+    months = feed.priced_feed_months(days, t.calendar, t.prices, t.wide)
     return forecasts_vs_actuals(run, run.naive_year_end(), months)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import anomaly, calendars, decompose, evaluate, hierarchy, ingest, naive, panel
 from shelfcast.operators import publish, reconcile
-from shelfcast.functions.columns import per_day
+from shelfcast.functions.columns import per_day, round_even
 from shelfcast.sources.tables import LEAF_KEYS, SalesTables
 
 RECONCILED = ("bu", "mint", "mint_ols")
@@ -86,6 +86,11 @@ class Run:
     def item_months(self) -> DataFrame:
         return ingest.item_months(self.tables)
 
+    def keep_item_months(self) -> "Run":
+        """Save the item months in the checkpoint folder, for jobs that read them besides the leaves."""
+        self.__dict__["item_months"] = self.item_months.checkpoint()
+        return self
+
     @cached_property
     def leaf_months(self) -> DataFrame:
         return ingest.leaf_months(self.item_months)
@@ -121,7 +126,7 @@ class Run:
 
     def leaf_measures(self, leaves: list[tuple[str, str]] | None = None) -> DataFrame:
         """Raw leaf totals in long form: one row per leaf, measure (qty_sold / sales_amount) and month."""
-        lm = self.leaf_months
+        lm = self.leaf_rates
         if leaves:
             cond = None
             for store, dept in leaves:
@@ -143,18 +148,25 @@ class Run:
         """STL of every leaf's monthly units and revenue."""
         return decompose.decompose(self.leaf_measures(leaves), [*LEAF_KEYS, "measure"], "value", self.period)
 
+    def flagged(self, leaves: list[tuple[str, str]] | None = None) -> DataFrame:
+        """Decomposition with anomaly band and flag per leaf, measure and month.
+
+        The decomposition is saved first, as the flags read it twice.
+        """
+        return anomaly.flag(self.decomposed(leaves).checkpoint(), [*LEAF_KEYS, "measure"])
+
     def repaired(self, leaves: list[tuple[str, str]] | None = None) -> DataFrame:
-        """Decomposition with anomaly band, flag and the repaired value per leaf, measure and month."""
-        keys = [*LEAF_KEYS, "measure"]
-        return anomaly.repair(anomaly.flag(self.decomposed(leaves), keys))
+        """Flagged months with the repaired value per leaf, measure and month."""
+        return anomaly.repair(self.flagged(leaves))
 
     def clean_panel(self) -> DataFrame:
-        """Leaf panel with outliers repaired per measure, working-day rates and gaps filled."""
-        panel.assert_panel(self.leaf_months, LEAF_KEYS)
+        """Leaf panel with outliers repaired per measure, whole totals, working-day rates and gaps filled."""
+        panel.assert_panel(self.leaf_rates, LEAF_KEYS)
         rep = self.repaired()
+        whole = round_even(F.col("observed_clean"))
         totals = rep.groupBy(*LEAF_KEYS, "month").agg(
-            F.max(F.when(F.col("measure") == "qty_sold", F.col("observed_clean"))).alias("qty_sold"),
-            F.max(F.when(F.col("measure") == "sales_amount", F.col("observed_clean"))).alias("sales_amount"),
+            F.max(F.when(F.col("measure") == "qty_sold", whole)).alias("qty_sold"),
+            F.max(F.when(F.col("measure") == "sales_amount", whole)).alias("sales_amount"),
         )
         days = F.broadcast(self.working_days)
         rates = totals.join(days, "month", "left").select(

@@ -5,19 +5,20 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from shelfcast.plans import jobs
+from shelfcast.plans import jobs, reports
 from shelfcast.plans import sql as reference_sql
 
 NAMES = reference_sql.available()
+JOBS = {**vars(jobs), **vars(reports)}
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+    df = JOBS[name](spark, sf001)
     rows = duck(sf001).execute(reference_sql.load(name)).fetchall()
     assert_same(df, rows)
 
 
 def test_all_reference_sql_names_are_jobs():
     for name in NAMES:
-        assert callable(getattr(jobs, name, None)), name
+        assert callable(JOBS.get(name)), name
