@@ -1,421 +1,143 @@
-"""Automatically selected exponential smoothing (ETS) and seasonal ARIMA per series.
+"""Model search: exponential smoothing (ETS) and seasonal ARIMA, chosen per series.
 
-Each series (one node and measure) is one ``applyInPandas`` group, so the fits
-run in parallel across executors and no task holds more than one series.
-
-ETS: additive-error forms {N, A, Ad} trend x {N, A} season, plus
-multiplicative-error, multiplicative-season forms for strictly positive data.
-Smoothing parameters are fitted by Nelder-Mead on the likelihood, initial
-states by a heuristic on the first seasons, and the form with the lowest AICc
-wins.  Forecast variances use the linear (class 1) formulas; for
-multiplicative forms they are scaled to the forecast level.
-
-ARIMA: seasonal differencing when the STL seasonal strength is at least 0.64,
-then non-seasonal differencing by repeated KPSS tests (5 %).  Orders
-p, q <= 2 and P, Q <= 1 are searched by AICc, each candidate estimated by
-Hannan-Rissanen regressions (a long autoregression supplies the lagged
-innovations, then one least-squares fit).  Forecast variances are
-``sigma2 * sum(psi^2)`` from the expanded lag polynomials.
+Every series is packed into one row and exploded to one row per candidate
+model.  Tasks fit the candidates that they hold, an aggregate keeps the lowest
+AICc per series, and only the winner forecasts.  A series is as long as the
+history has months, so no task needs more than a batch of such rows.
 """
 
 from __future__ import annotations
 
-import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.operators.decompose import stl
-
-
-# --- a small Nelder-Mead ----------------------------------------------------------------
-
-
-def nelder_mead(f, x0: np.ndarray, step: float = 0.1, iters: int = 200, tol: float = 1e-8) -> np.ndarray:
-    n = len(x0)
-    pts = [x0] + [x0 + step * np.eye(n)[i] for i in range(n)]
-    vals = [f(p) for p in pts]
-    for _ in range(iters):
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) < tol:
-            break
-        c = np.mean(pts[:-1], axis=0)
-        xr = c + (c - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = c + 2 * (c - pts[-1])
-            fe = f(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = c + 0.5 * (pts[-1] - c)
-            fc = f(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
-                vals = [vals[0]] + [f(p) for p in pts[1:]]
-    return pts[int(np.argmin(vals))]
-
-
-def _sigmoid(x):
-    return 1.0 / (1.0 + np.exp(-np.clip(x, -30.0, 30.0)))
-
-
-# --- ETS -----------------------------------------------------------------------------------
-
-
-ETS_FORMS = [
-    ("A", "N", "N"),
-    ("A", "A", "N"),
-    ("A", "Ad", "N"),
-    ("A", "N", "A"),
-    ("A", "A", "A"),
-    ("A", "Ad", "A"),
-    ("M", "N", "M"),
-    ("M", "A", "M"),
-    ("M", "Ad", "M"),
-]
-
-
-def _ets_params(theta, trend, season):
-    alpha = _sigmoid(theta[0])
-    i = 1
-    beta = gamma = 0.0
-    phi = 1.0
-    if trend != "N":
-        beta = alpha * _sigmoid(theta[i])
-        i += 1
-    if season != "N":
-        gamma = (1 - alpha) * _sigmoid(theta[i])
-        i += 1
-    if trend == "Ad":
-        phi = 0.8 + 0.18 * _sigmoid(theta[i])
-    return alpha, beta, gamma, phi
-
+from shelfcast.operators import arima, smoothing
+from shelfcast.operators.fitting import aicc, least_squares
+from shelfcast.operators.hierarchy import NODE_COLS
 
-def _ets_init(y, trend, season, m):
-    k = min(len(y), 2 * m) if season != "N" else min(len(y), 10)
-    first = y[:m] if season != "N" else y[: max(2, min(len(y), 4))]
-    level = float(np.mean(first))
-    level = level if level != 0 else 1e-6
-    slope = 0.0
-    if trend != "N" and len(y) >= 2 * m and season != "N":
-        slope = float((np.mean(y[m : 2 * m]) - np.mean(y[:m])) / m)
-    elif trend != "N":
-        slope = float(np.polyfit(np.arange(k), y[:k], 1)[0])
-    s = np.zeros(m)
-    if season == "A":
-        s = y[:m] - level
-    elif season == "M":
-        s = y[:m] / level if level != 0 else np.ones(m)
-    return level, slope, s
+FAMILIES = {"ETS": smoothing, "ARIMA": arima}
+FIT_FIELDS = "parameters map<string,double>, sigma2 double, errors array<double>, means array<double>, variances array<double>"
 
 
-def _ets_run(y, form, params, init, m, horizon=0):
-    err, trend, season = form
-    alpha, beta, gamma, phi = (float(v) for v in params)
-    level, slope, s = init
-    s = [float(v) for v in s]
-    ys = [float(v) for v in y]
-    fitted = [0.0] * len(ys)
-    resid = [0.0] * len(ys)
-    damp = phi if trend == "Ad" else 1.0
-    for t in range(len(ys)):
-        b = slope * damp if trend != "N" else 0.0
-        base = level + b
-        si = s[t % m] if season != "N" else (1.0 if season == "M" else 0.0)
-        yhat = base * si if season == "M" else base + (si if season == "A" else 0.0)
-        fitted[t] = yhat
-        e = ys[t] - yhat
-        resid[t] = e
-        if err == "A":
-            new_level = base + alpha * (e if season != "M" else e / si)
-            if trend != "N":
-                slope = b + beta * (e if season != "M" else e / si)
-            if season == "A":
-                s[t % m] = si + gamma * e
-        else:
-            rel = e / yhat if yhat != 0 else 0.0
-            new_level = base * (1 + alpha * rel)
-            if trend != "N":
-                slope = b + beta * base * rel
-            if season == "M":
-                s[t % m] = si * (1 + gamma * rel)
-        level = new_level
-    means = []
-    for h in range(1, horizon + 1):
-        bsum = sum(damp**j for j in range(1, h + 1)) if trend != "N" else 0.0
-        base = level + bsum * slope
-        si = s[(len(y) + h - 1) % m] if season != "N" else None
-        means.append(base * si if season == "M" else base + (si if season == "A" else 0.0))
-    return np.array(fitted), np.array(resid), np.array(means)
+def _packed(series: DataFrame, keys: list[str]) -> DataFrame:
+    rows = F.array_sort(F.collect_list(F.struct("month", F.col("y").cast("double").alias("y"))))
+    return series.groupBy(*keys).agg(rows.alias("_r")).select(*keys, F.col("_r.month").alias("months"), F.col("_r.y").alias("y"))
 
 
-def _ets_loss(y, form, theta, init, m):
-    params = _ets_params(theta, form[1], form[2])
-    fitted, resid, _ = _ets_run(y, form, params, init, m)
-    n = len(y)
-    if form[0] == "A":
-        sse = float(np.sum(resid**2))
-        return n * np.log(max(sse / n, 1e-12))
-    if np.any(fitted <= 0):
-        return 1e12
-    rel = resid / fitted
-    return n * np.log(max(float(np.sum(rel**2)) / n, 1e-12)) + 2 * float(np.sum(np.log(np.abs(fitted))))
+def _each(rows: DataFrame, **choices) -> DataFrame:
+    for name, values in choices.items():
+        rows = rows.select("*", F.explode(values).alias(name))
+    return rows
 
 
-def fit_ets(y: np.ndarray, m: int, horizon: int) -> dict:
-    """Choose and fit an ETS form by AICc; returns means, variances, residuals and the spec."""
-    n = len(y)
-    best = None
-    for form in ETS_FORMS:
-        err, trend, season = form
-        if season != "N" and n < 2 * m + 2:
-            continue
-        if err == "M" and np.any(y <= 0):
-            continue
-        init = _ets_init(y, trend, season, m)
-        k_par = 1 + (trend != "N") + (season != "N") + (trend == "Ad")
-        theta0 = np.zeros(k_par)
-        theta = nelder_mead(lambda th: _ets_loss(y, form, th, init, m), theta0, step=0.5, iters=30 * k_par)
-        lik = _ets_loss(y, form, theta, init, m)
-        k = k_par + 1 + (trend != "N") + (m - 1 if season != "N" else 0)
-        if n - k - 1 <= 0:
-            continue
-        aicc = lik + 2 * k + 2 * k * (k + 1) / (n - k - 1)
-        if best is None or aicc < best[0]:
-            best = (aicc, form, theta, init)
-    if best is None:
-        return {}
-    _, form, theta, init = best
-    params = _ets_params(theta, form[1], form[2])
-    fitted, resid, means = _ets_run(y, form, params, init, m, horizon)
-    alpha, beta, gamma, phi = params
-    if form[0] == "A":
-        sigma2 = float(np.mean(resid**2))
-    else:
-        sigma2 = float(np.mean((resid / fitted) ** 2))
-    var = []
-    for h in range(1, horizon + 1):
-        c2 = 0.0
-        for j in range(1, h):
-            cj = alpha
-            if form[1] == "A":
-                cj += beta * j
-            elif form[1] == "Ad":
-                cj += beta * phi * (1 - phi**j) / (1 - phi)
-            if form[2] != "N" and j % m == 0:
-                cj += gamma
-            c2 += cj * cj
-        v = sigma2 * (1 + c2)
-        var.append(v * means[h - 1] ** 2 if form[0] == "M" else v)
-    spec = f"ETS({form[0]},{form[1]},{form[2]})"
-    return {"mean": means, "variance": np.array(var), "resid": resid, "spec": spec}
+def _smoothing_candidates(packed: DataFrame, period: int) -> DataFrame:
+    texts = {"error": ("A", "M"), "trend": ("N", "A", "Ad"), "season": ("N", "A", "M")}
+    rows = _each(packed, **{k: F.array(*map(F.lit, v)) for k, v in texts.items()})
+    form = F.array(*texts)
+    spec = F.concat(F.lit("ETS("), F.concat_ws(",", form), F.lit(")"))
+    return rows.where("not (error = 'A' and season = 'M')").select(*packed.columns, form.alias("form"), spec.alias("spec"))
 
 
-# --- ARIMA ---------------------------------------------------------------------------------
+def _arima_candidates(packed: DataFrame, period: int) -> DataFrame:
+    @F.pandas_udf("d int, sd int")
+    def differences(y: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([arima.differences(v, period) for v in y], columns=["d", "sd"])
 
+    short, seasonal = (F.sequence(F.lit(0), F.lit(most)) for most in (arima.MAX_ORDER, arima.MAX_SEASONAL))
+    times = F.col("_d.d") + F.col("_d.sd")
+    constant = F.when(times == 0, F.array(F.lit(1))).when(times == 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    rows = _each(packed.withColumn("_d", differences("y")), p=short, q=short, sp=seasonal, sq=seasonal, constant=constant)
+    order = [F.col(c) for c in ("p", "_d.d", "q", "sp", "_d.sd", "sq")]
+    spec = F.format_string(f"ARIMA(%d,%d,%d)(%d,%d,%d)[{period}]", *order)
+    form = F.array(*[c.cast("string") for c in [*order, F.col("constant")]])
+    return rows.where(F.expr("p + q + sp + sq") <= arima.MAX_SUM).select(*packed.columns, form.alias("form"), spec.alias("spec"))
 
-def kpss_stationary(x: np.ndarray, crit: float = 0.463) -> bool:
-    """KPSS level-stationarity test at 5 %: True when stationarity is not rejected."""
-    n = len(x)
-    if n < 4:
-        return True
-    e = x - x.mean()
-    s = np.cumsum(e)
-    lags = int(np.floor(3 * np.sqrt(n) / 13))
-    lr = float(np.sum(e * e)) / n
-    for k in range(1, lags + 1):
-        w = 1 - k / (lags + 1)
-        lr += 2 * w * float(np.sum(e[k:] * e[:-k])) / n
-    if lr <= 0:
-        return True
-    return float(np.sum(s * s)) / (n * n * lr) < crit
 
+CANDIDATES = {"ETS": _smoothing_candidates, "ARIMA": _arima_candidates}
 
-def _diff(x: np.ndarray, lag: int) -> np.ndarray:
-    return x[lag:] - x[:-lag]
 
+def _alike(pdf: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, tuple, np.ndarray, np.ndarray]]:
+    """Rows of one form and length, with their values in units of their spread."""
+    for (form, _), part in pdf.groupby([pdf["form"].map(tuple), pdf["y"].map(len)], sort=False):
+        y = np.stack(part["y"])
+        unit = y.std(axis=1)
+        unit = np.where(unit > 0, unit, np.abs(y).max(axis=1).clip(1e-9))
+        yield part, tuple(int(v) if v.isdigit() else v for v in form), y / unit[:, None], unit
 
-def _lags(x: np.ndarray, lags: list[int], start: int) -> np.ndarray:
-    return np.column_stack([x[start - k : len(x) - k] for k in lags]) if lags else np.empty((len(x) - start, 0))
 
+def best_fits(series: DataFrame, keys: list[str], family: str, period: int, horizon: int, partitions: int) -> DataFrame:
+    """The best model of ``family`` for every series, its parameters, errors and forecasts.
 
-def _innovations(w: np.ndarray, order: int) -> np.ndarray:
-    """Residuals of a long autoregression, 0 for the first ``order`` values."""
-    design = np.column_stack([np.ones(len(w) - order), _lags(w, list(range(1, order + 1)), order)])
-    coef, *_ = np.linalg.lstsq(design, w[order:], rcond=None)
-    return np.concatenate([np.zeros(order), w[order:] - design @ coef])
-
-
-def _hr_fit(w: np.ndarray, innov: np.ndarray, ar: list[int], ma: list[int], const: bool, start: int):
-    """Hannan-Rissanen: one least-squares fit of the ARMA to the values from ``start`` on."""
-    design = np.column_stack([np.ones((len(w) - start, int(const))), _lags(w, ar, start), _lags(innov, ma, start)])
-    beta, *_ = np.linalg.lstsq(design, w[start:], rcond=None)
-    return beta, w[start:] - design @ beta
-
-
-def _settles(coefs: np.ndarray, lags: list[int], sign: float) -> bool:
-    """Whether shocks die out: all inverse roots of the lag polynomial lie well inside the unit circle."""
-    roots = np.roots(_expand(dict(zip(lags, coefs)), sign))
-    return not len(roots) or float(np.abs(roots).max()) < 0.98
-
-
-def _expand(coefs: dict[int, float], sign: float) -> np.ndarray:
-    size = max(coefs, default=0) + 1
-    p = np.zeros(size)
-    p[0] = 1.0
-    for lag, c in coefs.items():
-        p[lag] += sign * c
-    return p
-
-
-def fit_arima(y: np.ndarray, m: int, horizon: int, seasonal_strength: float | None = None) -> dict:
-    """Search subset ARIMA models by AICc and forecast with the best.
-
-    Differences follow the seasonal strength and the stationarity test.  All
-    candidates are scored on the same observations of the series in units of its
-    own spread, so that the choice depends neither on their lags nor on the
-    unit.  Explosive and non-invertible candidates are left out.
+    ``series`` has one row per series (``keys``) and month with its value
+    ``y``.  Returns the keys, ``months``, ``n_obs``, ``spec``, ``parameters``,
+    ``sigma2`` (mean squared one-step error), ``aicc``, ``errors`` (of the last
+    months), ``means`` and ``variances`` (one per step ahead) and ``status``:
+    ``failed``, with nulls, where a value is missing or no candidate fits.
     """
-    unit = float(np.std(y)) or 1.0
-    fit = _fit_arima(y / unit, m, horizon, seasonal_strength)
-    if fit:
-        fit |= {"mean": fit["mean"] * unit, "variance": fit["variance"] * unit**2, "resid": fit["resid"] * unit}
-    return fit
-
-
-def _fit_arima(y: np.ndarray, m: int, horizon: int, seasonal_strength: float | None) -> dict:
-    n = len(y)
-    big_d = 0
-    if n >= 2 * m + 1:
-        if seasonal_strength is None:
-            t = np.arange(n)
-            s, _, r = stl(t, y, m)
-            vsr = np.var(s + r)
-            seasonal_strength = max(0.0, 1 - np.var(r) / vsr) if vsr > 0 else 0.0
-        big_d = 1 if seasonal_strength >= 0.64 else 0
-    w = _diff(y, m) if big_d else y.copy()
-    d = 0
-    while d + big_d < 2 and len(w) > 8 and not kpss_stationary(w):
-        w = _diff(w, 1)
-        d += 1
-    const = d + big_d <= 1
-    long = max(1, min(len(w) // 5, 8))
-    seasonal_ok = len(w) - m - long >= 16
-    start = long + (m if seasonal_ok else min(2, len(w) // 4))
-    innov = _innovations(w, long)
-    best = None
-    for p, q, sp, sq in itertools.product(range(3), range(3), range(2), range(2)):
-        if (sp or sq) and not seasonal_ok or max(p, q) > start - long or p + q + sp + sq > 4:
-            continue
-        ar = list(range(1, p + 1)) + ([m] if sp else [])
-        ma = list(range(1, q + 1)) + ([m] if sq else [])
-        beta, res = _hr_fit(w, innov, ar, ma, const, start)
-        own = beta[int(const) :]
-        if not _settles(own[: len(ar)], ar, -1.0) or not _settles(own[len(ar) :], ma, 1.0):
-            continue
-        k = len(beta) + 1
-        ne = len(res)
-        if ne - k - 1 <= 0:
-            continue
-        sigma2 = float(np.sum(res**2)) / ne
-        aicc = ne * np.log(max(sigma2, 1e-12)) + 2 * k + 2 * k * (k + 1) / (ne - k - 1)
-        if best is None or aicc < best[0]:
-            best = (aicc, p, q, sp, sq, ar, ma, beta, sigma2)
-    if best is None:
-        return {}
-    _, p, q, sp, sq, ar, ma, beta, sigma2 = best
-    i = 1 if const else 0
-    c = beta[0] if const else 0.0
-    phi = dict(zip(ar, beta[i : i + len(ar)]))
-    theta = dict(zip(ma, beta[i + len(ar) :]))
-    # one-step residuals of the ARMA on w, then forecasts of w
-    e = np.zeros(len(w))
-    for t in range(len(w)):
-        pred = c + sum(phi[k] * w[t - k] for k in phi if t - k >= 0) + sum(theta[k] * e[t - k] for k in theta if t - k >= 0)
-        e[t] = w[t] - pred
-    wf = list(w)
-    ef = list(e)
-    for _ in range(horizon):
-        t = len(wf)
-        pred = c + sum(phi[k] * wf[t - k] for k in phi if t - k >= 0) + sum(theta[k] * ef[t - k] for k in theta if t - k >= 0)
-        wf.append(pred)
-        ef.append(0.0)
-    wfc = np.array(wf[len(w) :])
-    # undo the differencing: seasonal first was applied first, so integrate in reverse order
-    levels = [y]
-    if big_d:
-        levels.append(_diff(y, m))
-    for _ in range(d):
-        levels.append(_diff(levels[-1], 1))
-    fc = wfc
-    for lvl_i in range(len(levels) - 1, 0, -1):
-        prev = levels[lvl_i - 1]
-        lag = m if (big_d and lvl_i == 1) else 1
-        hist = list(prev)
-        out = []
-        for h in range(horizon):
-            val = fc[h] + hist[len(hist) - lag]
-            hist.append(val)
-            out.append(val)
-        fc = np.array(out)
-    # psi weights of the full model
-    ar_poly = _expand(phi, -1.0)
-    for _ in range(d):
-        ar_poly = np.convolve(ar_poly, [1.0, -1.0])
-    if big_d:
-        sd = np.zeros(m + 1)
-        sd[0], sd[m] = 1.0, -1.0
-        ar_poly = np.convolve(ar_poly, sd)
-    ma_poly = _expand(theta, 1.0)
-    psi = np.zeros(horizon)
-    for j in range(horizon):
-        v = ma_poly[j] if j < len(ma_poly) else 0.0
-        for k in range(1, min(j, len(ar_poly) - 1) + 1):
-            v -= ar_poly[k] * psi[j - k]
-        psi[j] = v
-    var = sigma2 * np.cumsum(psi**2)
-    spec = f"ARIMA(ar={ar}, d={d}, ma={ma}, D={big_d})[{m}]" + (" w/ const" if const else "")
-    resid = np.concatenate([np.full(n - len(e), np.nan), e])
-    return {"mean": fc, "variance": var, "resid": resid, "spec": spec}
-
-
-FITTERS = {"ETS": fit_ets, "ARIMA": fit_arima}
-
-
-def forecast_frame(pdf: pd.DataFrame, family: str, keys: list[str], horizon: int, period: int) -> pd.DataFrame:
-    """Fit ``family`` to one series (rows: keys, month, y) and emit forecast and residual rows."""
-    pdf = pdf.sort_values("month").reset_index(drop=True)
-    y = pdf["y"].to_numpy(dtype=float)
-    last = pdf["month"].iloc[-1]
-    key_vals = {k: pdf[k].iloc[0] for k in keys}
-    rows = []
-    res = {}
-    status = "ok"
-    if len(y) < 4 or not np.all(np.isfinite(y)):
-        status = "too_short"
-    else:
-        try:
-            res = FITTERS[family](y, period, horizon)
-            if not res:
-                status = "failed"
-        except (np.linalg.LinAlgError, ValueError, FloatingPointError, OverflowError):
-            status = "failed"
-    spec = res.get("spec")
-    for h in range(1, horizon + 1):
-        mm = last.year * 12 + last.month - 1 + h
-        month = type(last)(mm // 12, mm % 12 + 1, 1)
-        mean = float(res["mean"][h - 1]) if res else np.nan
-        var = float(res["variance"][h - 1]) if res else np.nan
-        rows.append({**key_vals, "kind": "forecast", "h": h, "month": month, "mean": mean, "variance": var,
-                     "e": np.nan, "spec": spec, "status": status})
-    if res:
-        for month, e in zip(pdf["month"], res["resid"]):
-            rows.append({**key_vals, "kind": "residual", "h": 0, "month": month, "mean": np.nan,
-                         "variance": np.nan, "e": float(e), "spec": spec, "status": status})
-    return pd.DataFrame(rows)
+    module = FAMILIES[family]
+    ids = [k for k in keys if k not in NODE_COLS]
+    id_type = ", ".join(f"{k} {series.schema[k].dataType.simpleString()}" for k in ids)
+    packed = _packed(series, keys)
+    whole = packed.where(F.forall("y", lambda v: v.isNotNull() & (F.abs(v) < float("inf"))) & (F.size("y") > 3))
+    spread = whole.select(*ids, "y").repartition(partitions, *ids)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for part, form, y, _ in _alike(pdf):
+                fits = module.usable(y, form, period)
+                if not fits.any():
+                    continue
+                part, y = part[fits], y[fits]
+                x, cost = least_squares(lambda x, rows: module.errors(x, y[rows], form, period), module.start(y, form, period))
+                n = module.errors(x[:1], y[:1], form, period).shape[1]
+                out = part[[*ids, "form", "spec"]].assign(x=list(x), aicc=aicc(cost, n, x.shape[1] + 1))
+                yield out[np.isfinite(out["aicc"])]
+
+    def forecast(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for part, form, y, unit in _alike(pdf):
+                x = np.stack(part["x"])
+                err, mean, variance = module.forecast(x, y, form, period, max(horizon, 1))
+                values = {k: v * unit if module.in_units(k, form) else v for k, v in module.named(x, form, period).items()}
+                yield part[[*ids, "spec", "aicc"]].assign(
+                    parameters=[{k: float(v[i]) for k, v in values.items()} for i in range(len(part))],
+                    sigma2=(err**2).mean(axis=1) * unit**2,
+                    errors=list(err * unit[:, None]),
+                    means=list(mean * unit[:, None]),
+                    variances=list(variance * unit[:, None] ** 2),
+                )
+
+    # Series with the same candidate are fitted together; blocks make about as many such groups as there are tasks.
+    block = F.pmod(F.xxhash64(*ids), F.lit(max(1, partitions // 16)))
+    scored = CANDIDATES[family](spread, period).repartition(partitions, "form", block).mapInPandas(
+        score, f"{id_type}, form array<string>, spec string, x array<double>, aicc double"
+    )
+    best = scored.groupBy(*ids).agg(F.min_by(F.struct("form", "spec", "x", "aicc"), F.struct("aicc", "spec", "form")).alias("_b"))
+    chosen = whole.select(*ids, "y").join(best.select(*ids, "_b.*"), ids)
+    fitted = chosen.mapInPandas(forecast, f"{id_type}, spec string, aicc double, {FIT_FIELDS}")
+    status = F.when(F.col("spec").isNull(), "failed").otherwise("ok")
+    return packed.select(*keys, "months", F.size("y").alias("n_obs")).join(fitted, ids, "left").withColumn("status", status)
+
+
+def forecast_rows(fits: DataFrame, keys: list[str], horizon: int) -> DataFrame:
+    """One row per series and step ahead; means and variances are null where no model fits."""
+    steps = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(max(horizon, 1)))).alias("h")).where(F.col("h") <= horizon)
+    return steps.select(
+        *keys,
+        "h",
+        F.add_months(F.element_at("months", -1), F.col("h")).alias("month"),
+        F.get("means", F.col("h") - 1).alias("mean"),
+        F.get("variances", F.col("h") - 1).alias("variance"),
+        "spec",
+        "status",
+    )
+
+
+def residual_rows(fits: DataFrame, keys: list[str]) -> DataFrame:
+    """One-step errors ``e`` by month; months lost to differencing have none."""
+    last = F.slice("months", F.size("months") - F.size("errors") + 1, F.size("errors"))
+    return fits.where("errors is not null").select(*keys, F.inline(F.arrays_zip(last.alias("month"), F.col("errors").alias("e"))))

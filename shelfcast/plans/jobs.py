@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators import evaluate, hierarchy, ingest, naive, panel, publish, reconcile
+from shelfcast.operators import evaluate, hierarchy, ingest, models, naive, panel, publish, reconcile
 from shelfcast.operators.hierarchy import NODE_COLS
 from shelfcast.plans.pipeline import Run
 from shelfcast.sources import stage
@@ -609,16 +609,16 @@ def ets_forecast(spark: SparkSession, folder: str, cutoff=None, horizon: int = 6
     """Automatically selected exponential smoothing per node and measure: means and variances per step."""
     run = run_for(spark, folder)
     c = _date(cutoff) if cutoff else run.holdout_cutoff
-    f = run.model_fits("ETS", F.lit(c), horizon).where(F.col("kind") == "forecast")
-    return f.select(*FC_OUT, "spec", "status")
+    fits = run.model_fits("ETS", F.lit(c), horizon)
+    return models.forecast_rows(fits, [*NODE_COLS, "measure"], horizon).select(*FC_OUT, "spec", "status")
 
 
 def arima_forecast(spark: SparkSession, folder: str, cutoff=None, horizon: int = 6) -> DataFrame:
     """Automatically selected seasonal ARIMA per node and measure: means and variances per step."""
     run = run_for(spark, folder)
     c = _date(cutoff) if cutoff else run.holdout_cutoff
-    f = run.model_fits("ARIMA", F.lit(c), horizon).where(F.col("kind") == "forecast")
-    return f.select(*FC_OUT, "spec", "status")
+    fits = run.model_fits("ARIMA", F.lit(c), horizon)
+    return models.forecast_rows(fits, [*NODE_COLS, "measure"], horizon).select(*FC_OUT, "spec", "status")
 
 
 def candidate_forecasts_all(spark: SparkSession, folder: str, cutoff=None, horizon: int = 6) -> DataFrame:

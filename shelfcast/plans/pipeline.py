@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators import anomaly, calendars, decompose, evaluate, hierarchy, ingest, naive, panel
+from shelfcast.operators import anomaly, calendars, decompose, evaluate, hierarchy, ingest, models, naive, panel
 from shelfcast.operators import publish, reconcile
 from shelfcast.functions.columns import per_day, round_even
 from shelfcast.sources.tables import LEAF_KEYS, SalesTables
@@ -243,48 +243,26 @@ class Run:
     # --- fitted model families (ETS, ARIMA) ---------------------------------------------
 
     def model_fits(self, family: str, cutoff, horizon: int, series: DataFrame | None = None, by=None) -> DataFrame:
-        """Forecast and residual rows of one fitted family for every node and measure (checkpointed)."""
-        from pyspark.sql import types as T
-
-        from shelfcast.operators.models import forecast_frame
-
+        """The best model of one family for every node and measure up to ``cutoff`` (checkpointed)."""
         s = series if series is not None else self.series
-        by = by or []
-        keys = [*by, *hierarchy.NODE_COLS, "node_id", "measure"]
-        data = s.where(F.col("month") <= cutoff).select(*keys, "month", "y")
-        fields = [data.schema[k] for k in keys] + [
-            T.StructField("kind", T.StringType()),
-            T.StructField("h", T.IntegerType()),
-            T.StructField("month", T.DateType()),
-            T.StructField("mean", T.DoubleType()),
-            T.StructField("variance", T.DoubleType()),
-            T.StructField("e", T.DoubleType()),
-            T.StructField("spec", T.StringType()),
-            T.StructField("status", T.StringType()),
-        ]
-        period = self.period
-
-        def fit(pdf):
-            return forecast_frame(pdf, family, keys, horizon, period)
-
-        spread = data.repartition(fit_partitions(self.spark), *keys)
-        out = spread.groupBy(*keys).applyInPandas(fit, T.StructType(fields))
-        return out.withColumn("family", F.lit(family)).checkpoint()
+        keys = [*(by or []), *hierarchy.NODE_COLS, "node_id", "measure"]
+        known = s.where(F.col("month") <= cutoff)
+        return models.best_fits(known, keys, family, self.period, horizon, fit_partitions(self.spark)).checkpoint()
 
     def all_candidates(self, cutoff, horizon: int, series: DataFrame | None = None, by=None) -> DataFrame:
         """All sixteen candidates: ETS, ARIMA, naive and seasonal naive, each base and reconciled three ways."""
         s = series if series is not None else self.series
         by = by or []
-        fits = [self.model_fits(f, cutoff, horizon, s, by) for f in ("ETS", "ARIMA")]
         cols = [*by, *hierarchy.NODE_COLS, "node_id", "measure", "model", "h", "month", "mean", "variance"]
         base = self.naive_base(cutoff, horizon, s, by).select(*cols)
-        res_cols = [*by, *hierarchy.NODE_COLS, "node_id", "measure", "family", "month", "e"]
-        res = None
-        for f in fits:
-            fc = f.where(F.col("kind") == "forecast").withColumn("model", F.concat("family", F.lit("_base")))
-            base = base.unionByName(fc.select(*cols))
-            r = f.where(F.col("kind") == "residual").select(*res_cols)
-            res = r if res is None else res.unionByName(r)
+        keys = [*by, *hierarchy.NODE_COLS, "node_id", "measure"]
+        residuals = []
+        for family in models.FAMILIES:
+            fits = self.model_fits(family, cutoff, horizon, s, by)
+            forecasts = models.forecast_rows(fits, keys, horizon).withColumn("model", F.lit(f"{family}_base"))
+            base = base.unionByName(forecasts.select(*cols))
+            residuals.append(models.residual_rows(fits, keys).withColumn("family", F.lit(family)))
+        res = residuals[0].unionByName(residuals[1])
         nodes = s.where(F.col("month") <= cutoff)
         weights = naive.residual_weights(s, cutoff, by).unionByName(
             naive.weights_from_residuals(res, nodes, by)

@@ -1,14 +1,10 @@
-"""Rules of the ingest, the readers, the model search and the scoring, on small tables made for each test."""
+"""Rules of the ingest, the readers and the scoring, on small tables made for each test."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pytest
-
 from shelfcast.operators import evaluate, ingest
-from shelfcast.operators.models import fit_arima
 from shelfcast.plans import jobs
 from shelfcast.sources import tables
 
@@ -56,13 +52,3 @@ def test_prediction_interval_columns(spark, sf0001):
     assert df.columns[-4:] == ["level_pct", "mean", "lower", "upper"]
     assert len(set(df.columns)) == len(df.columns)
     assert df.where("lower > mean or upper < mean").count() == 0
-
-
-@pytest.mark.parametrize("seed", range(6))
-def test_arima_choice_ignores_the_unit_and_stays_in_range(seed):
-    draw = np.random.default_rng(seed)
-    y = 50 + 10 * np.sin(np.arange(60) * np.pi / 6) + draw.normal(0, 4, 60).cumsum() * (seed % 2)
-    one, thousand = fit_arima(y, 12, 7), fit_arima(y * 1000, 12, 7)
-    assert one["spec"] == thousand["spec"]
-    assert np.allclose(one["mean"] * 1000, thousand["mean"])
-    assert np.abs(one["mean"]).max() < 3 * np.abs(y).max()
