@@ -3,12 +3,11 @@
 Bottom-up is relational: leaf forecasts join the node x leaf membership table
 and are summed per node.
 
-Minimum trace projects all node forecasts of one measure, model and step onto
-the coherent subspace, ``y~ = S G y^`` with ``G = (S' W^-1 S)^-1 S' W^-1``.
-The projection couples every node of the hierarchy, so each (measure, model)
-hierarchy is one ``applyInPandas`` group: its size is set by the number of
-stores and departments (hundreds of nodes), not by the volume of sales, and
-the per-group work is one dense solve of leaves x leaves.
+Minimum trace moves all forecasts of one step by the least weighted amount that
+makes them add up.  Every aggregate node gives one constraint: its own value
+less those of its leaves is zero.  A leaf is in at most eight of them, so the
+system is summed up by joins and aggregates, and only aggregate x aggregate
+sums meet in one task to be solved; the leaves' forecasts never do.
 """
 
 from __future__ import annotations
@@ -17,12 +16,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcast.functions.columns import node_id
 from shelfcast.operators.hierarchy import NODE_COLS
 
-_DIM = ["cat_id", "dept_id", "state_id", "store_id"]
-
 
 def complete_steps(base: DataFrame, n_nodes: int, group: list[str]) -> DataFrame:
     """Keep only the steps at which every one of the ``n_nodes`` hierarchy nodes has a base row."""
@@ -61,68 +59,66 @@ def bottom_up(base: DataFrame, member: DataFrame, group: list[str]) -> DataFrame
     )
 
 
-def _summing_matrix(nodes: pd.DataFrame, leaves: pd.DataFrame) -> np.ndarray:
-    """0/1 node x leaf matrix: a leaf is under a node when it agrees on every key the node keeps."""
-    s = np.ones((len(nodes), len(leaves)))
-    for k in _DIM:
-        nk = nodes[k].to_numpy(dtype=object)[:, None]
-        lk = leaves[k].to_numpy(dtype=object)[None, :]
-        kept = pd.notna(nodes[k]).to_numpy()[:, None]
-        s *= np.where(kept, nk == lk, True)
-    return s
-
-
-def projection(nodes: pd.DataFrame, weights: np.ndarray) -> np.ndarray:
-    """``P = S (S' W^-1 S)^-1 S' W^-1`` for the given nodes (rows in ``nodes`` order)."""
-    leaf_rows = nodes[nodes["level"] == 0]
-    s = _summing_matrix(nodes, leaf_rows)
-    winv = 1.0 / weights
-    a = s.T @ (s * winv[:, None])
-    b = s.T * winv[None, :]
-    g = np.linalg.solve(a, b)
-    return s @ g
-
-
-def _min_trace_group(pdf: pd.DataFrame, group: list[str]) -> pd.DataFrame:
-    nodes = pdf.drop_duplicates("node_id").sort_values("node_id").reset_index(drop=True)
-    order = {nid: i for i, nid in enumerate(nodes["node_id"])}
-    w = nodes["weight"].to_numpy(dtype=float)
-    out_cols = [*group, *NODE_COLS, "node_id", "h", "month", "mean", "variance"]
-    if not np.all(np.isfinite(w)) or np.any(w <= 0) or not (nodes["level"] == 0).any():
-        return pd.DataFrame(columns=out_cols)
-    p = projection(nodes, w)
-    p2 = p * p
-    frames = []
-    for h, part in pdf.groupby("h", sort=True):
-        idx = part["node_id"].map(order).to_numpy()
-        if len(set(idx)) != len(nodes):
-            continue
-        yhat = np.full(len(nodes), np.nan)
-        v = np.full(len(nodes), np.nan)
-        yhat[idx] = part["mean"].to_numpy(dtype=float)
-        v[idx] = part["variance"].to_numpy(dtype=float)
-        res = nodes[[*group, *NODE_COLS, "node_id"]].copy()
-        res["h"] = h
-        res["month"] = part["month"].iloc[0]
-        res["mean"] = p @ yhat
-        res["variance"] = p2 @ v
-        frames.append(res)
-    if not frames:
-        return pd.DataFrame(columns=out_cols)
-    return pd.concat(frames, ignore_index=True)[out_cols]
-
-
-def min_trace(base: DataFrame, group: list[str]) -> DataFrame:
+def _solve_constraints(pdf: pd.DataFrame, group: list[str]) -> pd.DataFrame:
+    """Solve one step's constraints; returns ``inverse``, ``spread`` and ``lift`` for the pairs in ``pdf``."""
+    names, at = np.unique(pdf[["one", "other"]].to_numpy(dtype=str), return_inverse=True)
+    one, other = at.reshape(-1, 2).T
+
+    def square(column: str) -> np.ndarray:
+        out = np.zeros((len(names), len(names)))
+        out[one, other] = pdf[column].to_numpy(dtype=float)
+        return out
+
+    weights = square("weights")
+    out = pdf[[*group, "h", "one", "other"]]
+    if not np.isfinite(weights).all():
+        return out.head(0).assign(inverse=0.0, spread=0.0, lift=0.0)
+    inverse = np.linalg.inv(weights)
+    spread = inverse @ square("variances") @ inverse
+    lift = inverse @ np.diag(square("gaps"))
+    return out.assign(inverse=inverse[one, other], spread=spread[one, other], lift=lift[one])
+
+
+def min_trace(base: DataFrame, member: DataFrame, group: list[str]) -> DataFrame:
     """Minimum-trace reconciliation of ``base`` per ``group`` (e.g. measure, model).
 
     ``base`` carries each node's ``weight`` (1 everywhere for OLS, the residual
-    variance for WLS).  Callers pass only complete steps (see
-    :func:`complete_steps`).
+    variance for WLS) and only complete steps (see :func:`complete_steps`);
+    ``member`` links every node to its leaves.  Where a weight is missing or not
+    positive, the group has no result; where a mean or variance is missing at a
+    step, all of that step's are null.
     """
-    cols = [*group, *NODE_COLS, "node_id", "h", "month", "mean", "variance"]
-    schema = base.select(*cols).schema
-    b = base.select(*cols, F.col("weight").cast("double").alias("weight"))
-    return b.groupBy(*group).applyInPandas(lambda pdf: _min_trace_group(pdf, group), schema)
+    step = [*group, "h"]
+    above = member.where(F.col("level") != 0).select("node_id", "leaf_node_id")
+    signs = above.select(F.col("leaf_node_id").alias("node_id"), F.struct(F.col("node_id").alias("id"), F.lit(-1.0).alias("sign")).alias("c"))
+    own = above.select("node_id", F.struct(F.col("node_id").alias("id"), F.lit(1.0).alias("sign")).alias("c")).distinct()
+    constraints = signs.unionByName(own).groupBy("node_id").agg(F.collect_list("c").alias("constraints"))
+
+    missing = F.lit(float("nan"))
+    weight = F.when(F.col("weight") > 0, F.col("weight").cast("double")).otherwise(missing)
+    rows = base.select(*group, *NODE_COLS, "node_id", "h", "month", "mean", "variance", weight.alias("weight")).checkpoint()
+    both = rows.join(constraints, "node_id").select("*", F.explode("constraints").alias("a")).select("*", F.explode("constraints").alias("b"))
+    pairs = both.select(*rows.columns, F.col("a.id").alias("one"), F.col("b.id").alias("other"), F.col("a.sign").alias("s"), (F.col("a.sign") * F.col("b.sign")).alias("ss"))
+    sums = pairs.groupBy(*step, "one", "other").agg(
+        F.sum(F.col("ss") * F.col("weight")).alias("weights"),
+        F.sum(F.col("ss") * F.coalesce("variance", missing)).alias("variances"),
+        F.sum(F.when(F.col("one") == F.col("other"), F.col("s") * F.coalesce("mean", missing)).otherwise(0.0)).alias("gaps"),
+    )
+    keys = sums.select(*step, "one", "other").schema
+    solved = sums.groupBy(*step).applyInPandas(
+        lambda pdf: _solve_constraints(pdf, group),
+        T.StructType([*keys, *[T.StructField(c, T.DoubleType()) for c in ("inverse", "spread", "lift")]]),
+    )
+    lift = F.sum(F.when(F.col("one") == F.col("other"), F.col("s") * F.col("lift")).otherwise(0.0))
+    moves = pairs.select(*step, "node_id", "one", "other", "s", "ss").join(solved, [*step, "one", "other"]).groupBy(*step, "node_id").agg(
+        lift.alias("_lift"), F.sum(F.col("ss") * F.col("inverse")).alias("_own"), F.sum(F.col("ss") * F.col("spread")).alias("_all")
+    )
+    w = F.col("weight")
+    mean = F.col("mean") - w * F.col("_lift")
+    variance = F.col("variance") * (1 - 2 * w * F.col("_own")) + w * w * F.col("_all")
+    return rows.join(moves, [*step, "node_id"]).select(
+        *group, *NODE_COLS, "node_id", "h", "month", F.nanvl(mean, F.lit(None)).alias("mean"), F.nanvl(variance, F.lit(None)).alias("variance")
+    )
 
 
 def _with_parents(rows: DataFrame) -> DataFrame:

@@ -162,7 +162,7 @@ def _snaive_reconciled(spark, folder, which: str, cutoff=None, horizon: int = 6)
         complete = complete.join(w.select("node_id", "measure", "weight"), ["node_id", "measure"], "left")
     else:
         complete = complete.withColumn("weight", F.lit(1.0))
-    return reconcile.min_trace(complete, ["measure"]).select(*FC_OUT)
+    return reconcile.min_trace(complete, run.membership, ["measure"]).select(*FC_OUT)
 
 
 def reconcile_bottom_up(spark: SparkSession, folder: str) -> DataFrame:

@@ -226,7 +226,7 @@ class Run:
             "weight", F.when(F.col("weighted"), F.col("weight")).otherwise(F.lit(1.0))
         )
         mint = reconcile.min_trace(
-            tagged.withColumnRenamed("target", "model"), [*by, "measure", "model"]
+            tagged.withColumnRenamed("target", "model"), self.membership, [*by, "measure", "model"]
         )
         parts = [base.select(*cols), bu.select(*cols), mint.select(*cols)]
         out = parts[0]

@@ -126,9 +126,14 @@ def _three_node_base(spark, means, variances, weights=None):
     )
 
 
+def _three_node_links(spark):
+    links = [("total", "A", 15), ("total", "B", 15), ("A", "A", 0), ("B", "B", 0)]
+    return spark.createDataFrame(links, "node_id string, leaf_node_id string, level int")
+
+
 def test_min_trace_ols_example(spark):
     base = _three_node_base(spark, [100, 40, 48], [4, 1, 3])
-    out = {r.node_id: r for r in reconcile.min_trace(base, ["measure"]).collect()}
+    out = {r.node_id: r for r in reconcile.min_trace(base, _three_node_links(spark), ["measure"]).collect()}
     assert out["total"].mean == pytest.approx(96) and out["A"].mean == pytest.approx(44)
     assert out["B"].mean == pytest.approx(52)
     assert out["total"].variance == pytest.approx(20 / 9)
@@ -137,38 +142,30 @@ def test_min_trace_ols_example(spark):
 
 def test_min_trace_wls_example(spark):
     base = _three_node_base(spark, [100, 40, 48], [4, 1, 3], [4, 1, 3])
-    out = {r.node_id: r for r in reconcile.min_trace(base, ["measure"]).collect()}
+    out = {r.node_id: r for r in reconcile.min_trace(base, _three_node_links(spark), ["measure"]).collect()}
     assert out["total"].mean == pytest.approx(94) and out["A"].mean == pytest.approx(41.5)
     assert out["B"].mean == pytest.approx(52.5)
     assert out["total"].variance == pytest.approx(2) and out["A"].variance == pytest.approx(0.875)
     assert out["B"].variance == pytest.approx(1.875)
 
 
-def test_min_trace_matches_dense_formula_on_random_hierarchy():
-    import pandas as pd
-
+def test_min_trace_matches_dense_formula_on_random_hierarchy(spark):
     rng = np.random.default_rng(3)
-    leaves = [(c, d, s, t) for c, d in [("x", "x1"), ("x", "x2"), ("y", "y1")] for s, t in [("p", "p1"), ("q", "q1"), ("q", "q2")]]
-    rows = []
-    for kept in hierarchy.GROUPING_SETS:
-        seen = set()
-        for lf in leaves:
-            key = tuple(v if k in kept else None for k, v in zip(hierarchy.NODE_KEYS, lf))
-            if key not in seen:
-                seen.add(key)
-                rows.append(key + (hierarchy.level_of(kept),))
-    nodes = pd.DataFrame(rows, columns=[*hierarchy.NODE_KEYS, "level"])
-    w = rng.uniform(0.5, 2, len(nodes))
-    p = reconcile.projection(nodes, w)
-    leaf_rows = nodes[nodes["level"] == 0]
-    s = reconcile._summing_matrix(nodes, leaf_rows)
-    yhat = rng.normal(10, 3, len(nodes))
-    yt = p @ yhat
-    # coherent: every node equals the sum of its leaves
-    assert np.allclose(s @ yt[(nodes["level"] == 0).to_numpy()], yt)
-    # already-coherent input is unchanged
-    coherent = s @ rng.normal(5, 1, s.shape[1])
-    assert np.allclose(p @ coherent, coherent)
+    leaves = [(s, t, c, d) for c, d in [("x", "x1"), ("x", "x2"), ("y", "y1")] for s, t in [("p", "p1"), ("q", "q1"), ("q", "q2")]]
+    member = hierarchy.membership(spark.createDataFrame(leaves, "state_id string, store_id string, cat_id string, dept_id string"))
+    links = member.toPandas()
+    under = links.assign(one=1.0).pivot(index="node_id", columns="leaf_node_id", values="one").fillna(0.0)
+    s, names = under.to_numpy(), list(under.index)
+    w, v, yhat = rng.uniform(0.5, 2, len(s)), rng.uniform(1, 9, len(s)), rng.normal(10, 3, len(s))
+    p = s @ np.linalg.solve(s.T @ (s / w[:, None]), s.T / w)
+    values = spark.createDataFrame(
+        [(n, "qty", 1, dt.date(2016, 1, 1), *map(float, x)) for n, *x in zip(names, yhat, v, w)],
+        "node_id string, measure string, h int, month date, mean double, variance double, weight double",
+    )
+    base = member.select(*hierarchy.NODE_COLS, "node_id").distinct().join(values, "node_id")
+    got = reconcile.min_trace(base, member, ["measure"]).toPandas().set_index("node_id").loc[names]
+    assert np.allclose(got["mean"], p @ yhat)
+    assert np.allclose(got["variance"], p**2 @ v)
 
 
 def test_bottom_up_example(spark):
