@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import anomaly, bridge, demand, feed, hierarchy, ingest, outlook, reconcile
+from shelfcast.operators import anomaly, bridge, demand, feed, hierarchy, ingest, models, naive, outlook, reconcile
 from shelfcast.plans.jobs import classified_feed, run_for
 from shelfcast.plans.pipeline import add_months
 from shelfcast.sources.tables import LEAF_KEYS, load_tables
@@ -70,3 +70,32 @@ def hierarchy_coherence_check(spark: SparkSession, folder: str) -> DataFrame:
     candidates = run.all_candidates(F.lit(run.holdout_cutoff), run.holdout)
     nodes = run.membership.select(*hierarchy.NODE_COLS, "node_id").distinct()
     return reconcile.coherence(candidates, nodes)
+
+
+def fitted_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The model that each family fits to every node of the cleaned panel, with its parameters and error variance.
+
+    Naive families have no parameters and no AICc.  A series that no model of
+    a family fits is listed as ``failed``.
+    """
+    run = run_for(spark, folder).use_clean_panel()
+    keys = [*hierarchy.NODE_COLS, "measure"]
+    columns = [*keys, "family", "n_obs", "spec", "parameters", "sigma2", "aicc", "status"]
+    last = F.lit(run.last_month)
+    months = run.series.groupBy("node_id", "measure").agg(F.count(F.lit(1)).cast("int").alias("n_obs"))
+    naive_fits = naive.residual_weights(run.series, last).join(months, ["node_id", "measure"])
+    known = F.col("sigma2").isNotNull()
+    out = naive_fits.select(
+        *keys,
+        "family",
+        "n_obs",
+        F.when(known, F.col("family")).alias("spec"),
+        F.when(known, F.create_map().cast("map<string,double>")).alias("parameters"),
+        "sigma2",
+        F.lit(None).cast("double").alias("aicc"),
+        F.when(known, "ok").otherwise("failed").alias("status"),
+    )
+    for family in models.FAMILIES:
+        fits = run.model_fits(family, last, 0).withColumn("family", F.lit(family))
+        out = out.unionByName(fits.select(*columns))
+    return out
