@@ -660,14 +660,12 @@ def forecast_year_end(spark: SparkSession, folder: str) -> DataFrame:
 def _stream_days(spark: SparkSession, folder: str, run: Run) -> DataFrame:
     from shelfcast.streaming import feed_stream
 
-    out_dir = f"{stage_root(spark, folder)}/streams/feed"
+    out_dir = f"{stage_root(spark, folder)}/streams/feed_records"
     t = run.tables
     # A file stream watches a folder or a glob; the bracket makes the single
     # feed file a glob that matches only itself.
     source = f"{folder.rstrip('/')}/unit_feed.parque[t]"
-    q, side = feed_stream.start_resolution(spark, source, t.calendar, t.wide, run.last_date, out_dir)
-    q.awaitTermination()
-    side.awaitTermination()
+    feed_stream.start_resolution(spark, source, t.calendar, t.wide, run.last_date, out_dir).awaitTermination()
     return feed_stream.current_days(spark, out_dir)
 
 

@@ -4,35 +4,29 @@ Records may arrive any number of days late, be delivered again (same
 ``rec_id``) or be restated (new ``rec_id``, later arrival wins), and the job
 may be stopped and restarted at any point.  The design:
 
-* the feed is read as a file stream with a declared schema and classified
-  against the static calendar and series tables (stream-static joins);
-* quarantined records go to a side table, one folder per micro-batch;
-* valid records feed a stateful aggregation keyed by store, item and day that
-  keeps the latest ``(arrived_at, rec_id, qty)`` and the set of ``rec_id``
-  seen.  A copy changes neither, a restatement replaces the day's value, and
-  a late record updates its own day whenever it comes;
-* in update mode every micro-batch emits the days it changed; ``foreachBatch``
-  appends them to a change log, one folder per batch id.  The current table is
-  the newest logged row per day.
-
-Progress (source offsets and aggregation state) lives in the checkpoint, so a
-restarted query resumes where it stopped; a replayed batch writes a new
-attempt folder with the same content, which the readers treat as one.
+* the feed is read once, as a file stream with a declared schema; every
+  micro-batch is classified against the calendar and the known series;
+* valid records are appended to a record log and quarantined ones to a side
+  table, one folder per micro-batch;
+* readers resolve the log as they would a delivered feed: a copy (same
+  ``rec_id``) counts once, the latest arrival wins its day, however late.
+
+The stream keeps no state but its source offsets, in the checkpoint, so a
+restarted query resumes where it stopped and nothing grows with the days seen.
+A replayed batch writes a new attempt folder with the same records, which
+count once like any copy.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import feed
 from shelfcast.sources.tables import FEED_SCHEMA
 
-DAY_KEY = feed.DAY_KEY
-
-
 def _write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
     target = f"{folder}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(target)
@@ -50,75 +44,31 @@ def start_resolution(
 ):
     """Start the streaming resolution of ``feed_path``; returns the StreamingQuery.
 
-    ``out_dir`` holds ``checkpoint``, ``changes`` (resolved days per batch) and
+    ``out_dir`` holds ``checkpoint``, ``records`` (valid records per batch) and
     ``quarantine`` (set-aside records per batch).
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(feed_path)
-    classified = feed.classify(stream, calendar, wide, last_history_date)
-    tagged = classified.select(
-        F.col("store_code").alias("day_store"),
-        "item_id",
-        "sale_date",
-        "rec_id",
-        "qty",
-        "arrived_at",
-        "reason",
-        "store_id",
-        "batch_file",
-    )
-    valid = tagged.where(F.col("reason").isNull())
-    days = valid.groupBy(F.col("day_store").alias("store_id"), "item_id", "sale_date").agg(
-        F.max(F.struct("arrived_at", "rec_id", "qty")).alias("latest"),
-        F.collect_set("rec_id").alias("recs"),
-    )
-    changes = f"{out_dir}/changes"
-    quarantine = f"{out_dir}/quarantine"
+    series = wide.select("item_id", "store_id").distinct().checkpoint()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_once(
-            batch.select(
-                *DAY_KEY,
-                F.col("latest.qty").alias("qty"),
-                F.col("latest.rec_id").alias("rec_id"),
-                F.col("latest.arrived_at").alias("arrived_at"),
-                F.size("recs").cast("int").alias("versions"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
-            ),
-            changes,
-            batch_id,
-        )
-
-    writer = (
-        days.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(sink)
-    )
+        classified = feed.classify(batch, calendar, series, last_history_date).persist()
+        _write_batch_once(feed.valid_records(classified), f"{out_dir}/records", batch_id)
+        _write_batch_once(feed.quarantine(classified), f"{out_dir}/quarantine", batch_id)
+        classified.unpersist()
+
+    writer = reader.parquet(feed_path).writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(sink)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
-
-    side = (
-        tagged.where(F.col("reason").isNotNull())
-        .select("rec_id", "store_id", F.col("day_store").alias("store_code"), "item_id", "sale_date", "qty",
-                "arrived_at", "batch_file", "reason")
-        .writeStream.option("checkpointLocation", f"{out_dir}/quarantine_checkpoint")
-        .foreachBatch(lambda b, i: _write_batch_once(b, quarantine, i))
-    )
-    if available_now:
-        side = side.trigger(availableNow=True)
-    side_query = side.start()
-    return query, side_query
+    return writer.start()
 
 
 def current_days(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The resolved day table: the newest logged row per store, item and day."""
-    log = spark.read.parquet(f"{out_dir}/changes")
-    w = Window.partitionBy(*DAY_KEY).orderBy(F.desc("batch_id"))
-    newest = log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "attempt", "batch")
-    return newest.select(*DAY_KEY, "qty", "rec_id", "arrived_at", "versions")
+    """The resolved day table: the latest arrival per store, item and day among all logged records."""
+    log = spark.read.parquet(f"{out_dir}/records")
+    records = log.groupBy(*feed.DAY_KEY, "rec_id").agg(F.first("qty").alias("qty"), F.first("arrived_at").alias("arrived_at"))
+    return feed.resolve_days(records)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -24,9 +24,15 @@ def test_stream_restart_equals_batch(spark, sf0001):
     tables = load_tables(spark, sf0001)
     last = Run(tables).last_date
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # deliver the feed as four files, in arrival order
+    # Deliver the feed in four parts.  The last one also repeats records of the first and restates some of
+    # its days; these rows are made up for the test.
     staged = f"{work}/staged"
     parts = tables.feed.withColumn("_part", F.ntile(4).over(Window.orderBy("rec_id")))
+    first = parts.where("_part = 1 and qty is not null").withColumn("_part", F.lit(4)).orderBy("rec_id").limit(40)
+    later = F.col("arrived_at") + F.expr("interval 90 days")
+    restated = first.limit(15).withColumns({"rec_id": F.col("rec_id") + 1_000_000_000, "qty": F.col("qty") + 1, "arrived_at": later})
+    parts = parts.unionByName(first).unionByName(restated.select(*parts.columns)).checkpoint()
+    delivered = parts.drop("_part")
     parts.write.partitionBy("_part").parquet(staged)
     files = [sorted(glob.glob(f"{staged}/_part={i}/*.parquet")) for i in range(1, 5)]
     inbox = f"{work}/inbox"
@@ -39,19 +45,15 @@ def test_stream_restart_equals_batch(spark, sf0001):
     out = f"{work}/out"
     for k in (0, 1):
         deliver(k)
-    q, side = feed_stream.start_resolution(spark, inbox, tables.calendar, tables.wide, last, out, max_files_per_trigger=1)
-    q.awaitTermination()
-    side.awaitTermination()
+    feed_stream.start_resolution(spark, inbox, tables.calendar, tables.wide, last, out, 1).awaitTermination()
     # stopped; more files arrive, then the job restarts from its checkpoint
     for k in (2, 3):
         deliver(k)
-    q, side = feed_stream.start_resolution(spark, inbox, tables.calendar, tables.wide, last, out, max_files_per_trigger=1)
-    q.awaitTermination()
-    side.awaitTermination()
+    feed_stream.start_resolution(spark, inbox, tables.calendar, tables.wide, last, out, 1).awaitTermination()
     streamed = feed_stream.current_days(spark, out)
 
-    batch = feed.resolve_days(feed.valid_records(feed.classify(tables.feed, tables.calendar, tables.wide, last)))
+    batch = feed.resolve_days(feed.valid_records(feed.classify(delivered, tables.calendar, tables.wide, last)))
     assert _rows(streamed) == _rows(batch.select(*streamed.columns))
     assert _rows(feed_stream.store_days(streamed)) == _rows(feed_stream.store_days(batch))
-    quarantined = feed.quarantine(feed.classify(tables.feed, tables.calendar, tables.wide, last))
+    quarantined = feed.quarantine(feed.classify(delivered, tables.calendar, tables.wide, last))
     assert feed_stream.quarantined(spark, out).count() == quarantined.count()
