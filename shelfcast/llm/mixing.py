@@ -3,8 +3,9 @@
 Iterative proportional fitting works on the table of cells (source x language x
 topic): their token weights are scaled to one dimension's targets after the
 other until all hold.  A document's probability is its cell's raked share over
-its observed share, scaled so that the largest is 1: no cell needs more than it
-has.  All steps are DataFrame operations.
+its observed share, times a scale common to all cells at which ``KEPT`` of all
+tokens or more are sampled.  A cell that would need more than it has is taken
+whole, and the others make up for what it lacks.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from shelfcast.llm.saved import saved
 
 #: Target shares are the observed ones to this power, scaled to sum to 1: below 1, small groups gain.
 POWER = 0.9
+#: Least share of all tokens that is sampled, however small the smallest cell is.
+KEPT = 0.6
 TOLERANCE = 1e-4
 MOST_SWEEPS = 40
 DIMENSIONS = ["mix_source", "mix_lang", "mix_topic"]
@@ -73,11 +76,35 @@ def rake(cells: DataFrame, dimensions: list[str], power: float = POWER) -> DataF
     return now.select(*dimensions, "tokens", "weight")
 
 
+def common_scale(cells: DataFrame, kept: float = KEPT) -> float:
+    """The factor on ``weight / tokens`` at which probabilities of at most 1 keep the share ``kept`` of all tokens or more.
+
+    Each pass takes the cells that reach 1 whole and spreads the rest of the
+    sample over the others, which can only add to those taken whole.  In the end
+    all others grow alike until the first of them is whole too.
+    """
+    scale, whole = 0.0, -1
+    while True:
+        full = F.col("weight") * scale >= F.col("tokens")
+        now = cells.agg(
+            F.count_if(full).alias("whole"),
+            F.sum("tokens").alias("tokens"),
+            F.sum(F.when(full, F.col("tokens")).otherwise(0)).alias("taken"),
+            F.sum(F.when(~full, F.col("weight"))).alias("open"),
+            F.max(F.when(~full, F.col("weight") / F.col("tokens"))).alias("most"),
+        ).first()
+        if not now["open"]:
+            return scale
+        if now["whole"] <= whole:
+            return 1 / now["most"]
+        whole, scale = now["whole"], (kept * now["tokens"] - now["taken"]) / now["open"]
+
+
 def _probabilities(described: DataFrame) -> DataFrame:
     cells = saved(described.groupBy(*DIMENSIONS).agg(F.sum("mix_tokens").alias("tokens")))
-    ratio = rake(cells, DIMENSIONS).withColumn("ratio", F.col("weight") / F.col("tokens"))
-    most = ratio.agg(F.max("ratio").alias("most"))
-    return saved(ratio.crossJoin(most).select(*DIMENSIONS, (F.col("ratio") / F.col("most")).alias("mix_probability")))
+    raked = saved(rake(cells, DIMENSIONS))
+    probability = F.least(F.col("weight") * common_scale(raked) / F.col("tokens"), F.lit(1.0))
+    return raked.select(*DIMENSIONS, probability.alias("mix_probability"))
 
 
 def mixture(docs: DataFrame) -> DataFrame:
