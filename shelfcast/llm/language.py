@@ -109,12 +109,12 @@ class ByteTrees:
 def learn_languages(examples: DataFrame) -> ByteTrees | None:
     """Context trees from a sample of ``examples(text, lang)``; None if there is nothing to learn from.
 
-    About ``TEXTS_PER_LANGUAGE`` texts of each language are taken by the hash
+    About ``TEXTS_PER_LANGUAGE`` different texts of each language are taken by the hash
     of their text, each whole; null languages, empty texts and texts of more than
     ``LONGEST_LEARNED`` characters aren't.
     """
     fit = examples.where(f"lang is not null and length(text) between 1 and {LONGEST_LEARNED}").select("lang", "text")
-    counts = {r["lang"]: r["n"] for r in fit.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in fit.groupBy("lang").agg(F.approx_count_distinct("text", 0.02).alias("n")).collect()}
     if not counts:
         return None
     share = F.lit(0.0)

@@ -156,7 +156,7 @@ def learn_toxicity(examples: DataFrame) -> ToxicTagger | None:
     ``LONGEST_LEARNED`` characters aren't.
     """
     fit = examples.where(f"toxic in (0, 1) and length(text) between 1 and {LONGEST_LEARNED}").select("toxic", "text")
-    counts = {r["toxic"]: r["n"] for r in fit.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["toxic"]: r["n"] for r in fit.groupBy("toxic").agg(F.approx_count_distinct("text", 0.02).alias("n")).collect()}
     if len(counts) < 2:
         return None
     share = F.when(F.col("toxic") == 1, TEXTS_PER_LABEL / counts[1]).otherwise(TEXTS_PER_LABEL / counts[0])
