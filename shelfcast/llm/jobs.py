@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.divergence import source_divergence
 from shelfcast.llm.language import learn_languages, predict_language
 from shelfcast.llm.mixing import mixture
 from shelfcast.llm.neighbours import nearest
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.passages import repeated_passages
 from shelfcast.llm.scoring import score_texts
+from shelfcast.llm.simhash import near_duplicates
 from shelfcast.llm.similar import similar_documents
 from shelfcast.llm.spots import compared_with_edits
 from shelfcast.llm.subwords import vocabulary_path
@@ -97,3 +99,13 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(docs, docs.where(fold(7) != 2), vocabulary_path()).select(
         "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def source_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language, and its own words."""
+    return source_divergence(documents(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and the group of near duplicates it is in."""
+    return near_duplicates(documents(spark, folder))
