@@ -17,7 +17,7 @@ from shelfcast.llm.similar import similar_documents
 from shelfcast.llm.spots import compared_with_edits
 from shelfcast.llm.subwords import vocabulary_path
 from shelfcast.llm.token_files import read_tokens, write_tokens
-from shelfcast.llm.toxicity import ToxicTagger, learn_toxicity, score_toxicity
+from shelfcast.llm.toxicity import ToxicTagger, labelled_texts, learn_toxicity, score_toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_tagger(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicTagger | None:
     """A tagger learned from the labelled documents outside fold 0 of 5."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    return learn_toxicity(docs.where(fold(5) != 0).select("doc_id", "text").join(labels, "doc_id"))
+    return learn_toxicity(labelled_texts(docs.where(fold(5) != 0), labels))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.examples import drawn, text_key
 from shelfcast.llm.lookup import Lookup
 from shelfcast.llm.words import slices
 
 ORDER = 4
-#: Texts learned for each language, about, and the length of the longest text that is learned from.
+#: Texts learned for each language, about, and for all of them.
 TEXTS_PER_LANGUAGE = 200
-LONGEST_LEARNED = 10_000
+MOST_TEXTS = 10_000
 UNKNOWN = "und"
 
 
@@ -110,19 +111,13 @@ def learn_languages(examples: DataFrame) -> ByteTrees | None:
     """Context trees from a sample of ``examples(text, lang)``; None if there is nothing to learn from.
 
     About ``TEXTS_PER_LANGUAGE`` different texts of each language are taken by the hash
-    of their text, each whole; null languages, empty texts and texts of more than
-    ``LONGEST_LEARNED`` characters aren't.
+    of their text, each whole; fewer if there are very many languages.  Null languages and empty texts aren't.
     """
-    fit = examples.where(f"lang is not null and length(text) between 1 and {LONGEST_LEARNED}").select("lang", "text")
-    counts = {r["lang"]: r["n"] for r in fit.groupBy("lang").agg(F.approx_count_distinct("text", 0.02).alias("n")).collect()}
-    if not counts:
-        return None
-    share = F.lit(0.0)
-    for language, n in counts.items():
-        share = F.when(F.col("lang") == language, F.lit(TEXTS_PER_LANGUAGE / n)).otherwise(share)
-    drawn = F.pmod(F.xxhash64("text", F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
+    fit = examples.where("lang is not null and length(text) > 0").select(
+        "lang", "text", text_key(F.col("text")).alias("key"), F.length("text").alias("size")
+    )
     texts: dict[str, list[str]] = {}
-    for row in fit.where(drawn < share).distinct().collect():
+    for row in fit.where(drawn(fit, "lang", TEXTS_PER_LANGUAGE, MOST_TEXTS)).select("lang", "text").distinct().collect():
         texts.setdefault(row["lang"], []).append(row["text"])
     return ByteTrees({k: sorted(v) for k, v in texts.items()}) if texts else None
 

@@ -20,15 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.examples import drawn, text_key
 from shelfcast.llm.lookup import Lookup
+from shelfcast.llm.saved import saved
 from shelfcast.llm.words import slices, word_hashes, word_spans
 
 CHAIN = 64
 #: Word stems are the first so many bytes of longer words.
 STEMS = (4, 5, 6, 7, 8)
-#: Texts learned from for each label, about, and the length of the longest of them.
+#: Texts learned from for each label, about.
 TEXTS_PER_LABEL = 1_000
-LONGEST_LEARNED = 5_000
 STEPS = 80
 #: A feature marks toxic words if its share of toxic texts is at least so many times that of clean ones.
 PRECISE = 20
@@ -148,20 +149,30 @@ class ToxicTagger:
         return p[place, chain], starts, ends, first
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, toxic`` of about ``TEXTS_PER_LABEL`` different texts for each label of ``labels(doc_id, toxic)``.
+
+    Ids are drawn first, so that only the texts drawn are moved.  Null labels and empty texts are left out.
+    """
+    slim = docs.select("doc_id", text_key(F.col("text")).alias("key"), F.length("text").alias("size")).where("size > 0")
+    known = saved(slim.join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id"))
+    some = known.where(drawn(known, "toxic", TEXTS_PER_LABEL, 2 * TEXTS_PER_LABEL))
+    ids = some.groupBy("toxic", "key").agg(F.min("doc_id").alias("doc_id"))
+    texts = docs.select("doc_id", "text", text_key(F.col("text")).alias("key"))
+    return saved(texts.join(F.broadcast(ids), ["doc_id", "key"]).select("text", "toxic"))  # about two thousand ids
+
+
 def learn_toxicity(examples: DataFrame) -> ToxicTagger | None:
     """A tagger from ``examples(text, toxic)``; None unless both labels occur.
 
     About ``TEXTS_PER_LABEL`` different texts of each label are drawn by their
-    hash, each whole; null labels, empty texts and texts of more than
-    ``LONGEST_LEARNED`` characters aren't.
+    hash, each whole; null labels and empty texts aren't.
     """
-    fit = examples.where(f"toxic in (0, 1) and length(text) between 1 and {LONGEST_LEARNED}").select("toxic", "text")
-    counts = {r["toxic"]: r["n"] for r in fit.groupBy("toxic").agg(F.approx_count_distinct("text", 0.02).alias("n")).collect()}
-    if len(counts) < 2:
-        return None
-    share = F.when(F.col("toxic") == 1, TEXTS_PER_LABEL / counts[1]).otherwise(TEXTS_PER_LABEL / counts[0])
-    drawn = F.pmod(F.xxhash64("text", F.lit("toxicity")), F.lit(1 << 30)) / float(1 << 30)
-    rows = sorted((r["text"], r["toxic"] == 1) for r in fit.where(drawn < share).distinct().collect())
+    fit = examples.where("toxic in (0, 1) and length(text) > 0").select(
+        "toxic", "text", text_key(F.col("text")).alias("key"), F.length("text").alias("size")
+    )
+    chosen = fit.where(drawn(fit, "toxic", TEXTS_PER_LABEL, 2 * TEXTS_PER_LABEL)).select("text", "toxic")
+    rows = sorted((r["text"], r["toxic"] == 1) for r in chosen.distinct().collect())
     if len({label for _, label in rows}) < 2:
         return None
     return ToxicTagger([text for text, _ in rows], [label for _, label in rows])
