@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +47,8 @@ class Sieve:
     def passes(self, key: Column) -> Column:
         """Whether the table may hold ``key``; a null key never passes."""
 
-        @F.pandas_udf("boolean")
-        def check(keys):
-            return pd.Series(self.may_hold(keys.to_numpy(np.int64)))
+        @F.arrow_udf("boolean")
+        def check(keys: pa.Array) -> pa.Array:
+            return pa.array(self.may_hold(keys.to_numpy()))
 
         return key.isNotNull() & check(F.coalesce(key, F.lit(0)).cast("long"))

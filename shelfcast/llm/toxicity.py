@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +30,8 @@ STEMS = (4, 5, 6, 7, 8)
 #: Texts learned from for each label, about.
 TEXTS_PER_LABEL = 1_000
 STEPS = 80
+#: Bytes of text that are scored at once.
+SLICE = 1 << 20
 #: A feature marks toxic words if its share of toxic texts is at least so many times that of clean ones.
 PRECISE = 20
 
@@ -200,7 +201,7 @@ def score_toxicity(docs: DataFrame, tagger: ToxicTagger | None) -> DataFrame:
         for batch in batches:
             scores = np.zeros(batch.num_rows)
             spans = [[] for _ in range(batch.num_rows)]
-            for row, data, offsets in slices(batch["text"]) if tagger else ():
+            for row, data, offsets in slices(batch["text"], SLICE) if tagger else ():
                 p, starts, ends, first = tagger.tag(data, offsets)
                 some = np.flatnonzero(np.diff(first))
                 if len(some):
@@ -221,14 +222,14 @@ def score_toxicity(docs: DataFrame, tagger: ToxicTagger | None) -> DataFrame:
 def without_toxic(docs: DataFrame, tagger: ToxicTagger | None) -> DataFrame:
     """``docs`` without the rows that score 0.5 or more, judged row by row from their text."""
 
-    @F.pandas_udf("double")
-    def score(texts):
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         scores = np.zeros(len(texts))
-        for row, data, offsets in slices(pa.array(texts, pa.string(), from_pandas=True)) if tagger else ():
+        for row, data, offsets in slices(texts, SLICE) if tagger else ():
             p, _, _, first = tagger.tag(data, offsets)
             some = np.flatnonzero(np.diff(first))
             if len(some):
                 scores[row + some] = np.maximum.reduceat(p, first[some])
-        return pd.Series(scores)
+        return pa.array(scores)
 
     return docs.where(score(F.col("text").cast("string")) < 0.5)
