@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Texts of up to so many characters are drawn first; longer ones fill up what is missing.
-USUAL = 10_000
+USUAL = 4_000
 
 
 def text_key(text: Column) -> Column:
