@@ -154,8 +154,10 @@ def batch_file_audit(classified: DataFrame) -> DataFrame:
     )
 
 
-def priced_feed_months(days: DataFrame, calendar: DataFrame, prices: DataFrame, wide: DataFrame) -> DataFrame:
-    """Resolved feed days priced by their retail week and summed per item month.
+def priced_feed_months(
+    days: DataFrame, calendar: DataFrame, prices: DataFrame, wide: DataFrame, by: list[str] | None = None
+) -> DataFrame:
+    """Resolved feed days priced by their retail week and summed per item month, and per columns in ``by``.
 
     Department, category and state come from the wide sales row of the item
     and store.
@@ -167,12 +169,33 @@ def priced_feed_months(days: DataFrame, calendar: DataFrame, prices: DataFrame,
     )
     d = days.join(F.broadcast(weeks), "sale_date", "left").join(price, ["store_id", "item_id", "wm_yr_wk"], "left")
     d = d.join(keys, ["item_id", "store_id"], "left")
-    return d.groupBy(*ITEM_KEYS, month_start(F.col("sale_date")).alias("month")).agg(
+    return d.groupBy(*ITEM_KEYS, month_start(F.col("sale_date")).alias("month"), *(by or [])).agg(
         F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("qty_sold"),
         F.coalesce(F.sum(F.col("qty") * F.col("sell_price")), F.lit(0)).cast("decimal(38,2)").alias("sales_amount"),
     )
 
 
+def arrival_month(arrived_at: str = "arrived_at") -> F.Column:
+    """First day of the calendar month (UTC) in which a record arrived."""
+    return month_start(F.date_from_unix_date(F.floor(F.unix_micros(arrived_at) / F.lit(86_400_000_000)).cast("int")))
+
+
+def day_changes(valid: DataFrame) -> DataFrame:
+    """What each valid record changed its store, item and day by (``qty``), and the month in which it arrived (``since``).
+
+    The changes until the end of a month add up to the quantities resolved from what had arrived by then.
+    """
+    before = F.lag("qty", 1, 0).over(Window.partitionBy(*DAY_KEY).orderBy("arrived_at", "rec_id"))
+    return valid.select(*DAY_KEY, (F.col("qty") - before).alias("qty"), arrival_month().alias("since"))
+
+
+def arrival_marks(valid: DataFrame) -> DataFrame:
+    """``since, mark``: a hash of the records that arrived in each month, whatever their order."""
+    record = F.xxhash64("store_id", "item_id", "sale_date", "rec_id", "qty", "arrived_at").cast("decimal(38,0)")
+    mark = F.concat_ws("-", F.count(F.lit(1)), F.sum(record))
+    return valid.groupBy(arrival_month().alias("since")).agg(mark.alias("mark"))
+
+
 def merge_item_months(history: DataFrame, feed_months: DataFrame) -> DataFrame:
     """History item months plus feed item months, summed where both report (same key and month).
 
@@ -212,14 +235,8 @@ def months_as_known(valid: DataFrame, wide: DataFrame, first_known, last_known)
     it, from the month of its arrival on.  What was known at a month end is
     the sum of the changes until then, so no record is repeated per month end.
     """
-    before = F.lag("qty", 1, 0).over(Window.partitionBy(*DAY_KEY).orderBy("arrived_at", "rec_id"))
-    arrived = F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / F.lit(86_400_000_000)).cast("int"))
-    changes = valid.select(
-        "store_id",
-        "item_id",
-        month_start(F.col("sale_date")).alias("month"),
-        month_start(arrived).alias("since"),
-        (F.col("qty") - before).cast("bigint").alias("change"),
+    changes = day_changes(valid).select(
+        "store_id", "item_id", month_start(F.col("sale_date")).alias("month"), "since", F.col("qty").cast("bigint").alias("change")
     )
     by_item = changes.groupBy("store_id", "item_id", "month", "since").agg(F.sum("change").alias("change"))
     depts = wide.groupBy("store_id", "item_id").agg(F.min("dept_id").alias("dept_id"))

@@ -96,19 +96,33 @@ def leaf_months(item_month: DataFrame) -> DataFrame:
 
 
 def priced_daily_units(tables: SalesTables) -> DataFrame:
-    """Daily cells with the week's shelf price and the day's revenue."""
-    cells = daily_cells(tables)
-    priced = cells.join(week_prices(tables), ["store_id", "item_id", "wm_yr_wk"], "left")
-    return priced.select(
+    """Daily cells with the week's shelf price and the day's revenue.
+
+    Wide rows and prices meet once per store and item: the prices as one map by
+    week, the units as one array.  Each row is then cut into its weeks and days
+    where it is, so no daily cell is shuffled.
+    """
+    days = day_index(tables)
+    weeks = days.groupBy("wm_yr_wk").agg(F.collect_list("pos").alias("places")).collect()  # one row for each week
+    places = F.array(*[F.struct(F.lit(w["wm_yr_wk"]).cast("int").alias("week"), F.array(*map(F.lit, sorted(w["places"]))).alias("places")) for w in weeks])
+    entry = F.struct("wm_yr_wk", F.struct("sell_price", "has_row"))
+    prices = week_prices(tables).groupBy("store_id", "item_id").agg(F.map_from_entries(F.collect_list(entry)).alias("prices"))
+    sold = tables.wide.select("id", "store_id", "item_id", F.array(*tables.day_cols).alias("units"))
+    sold = sold.repartition("store_id", "item_id").dropDuplicates(["store_id", "item_id", "id"])
+    by_week = sold.join(prices, ["store_id", "item_id"], "left").select("*", F.inline(places))
+    priced = by_week.withColumn("price", F.when(F.col("week").isNotNull(), F.try_element_at("prices", F.col("week"))))
+    cells = priced.select("id", "store_id", "item_id", "units", "price", F.explode("places").alias("pos"))
+    dated = cells.withColumn("qty_sold", F.get("units", F.col("pos"))).drop("units").join(F.broadcast(days), "pos")
+    return dated.select(
         "id",
         "store_id",
         "item_id",
         "date",
         "wm_yr_wk",
         "qty_sold",
-        "sell_price",
-        (F.col("qty_sold") * F.col("sell_price")).cast("decimal(38,2)").alias("revenue"),
-        "has_row",
+        F.col("price.sell_price").alias("sell_price"),
+        (F.col("qty_sold") * F.col("price.sell_price")).cast("decimal(38,2)").alias("revenue"),
+        F.col("price.has_row").alias("has_row"),
         "month",
     )
 

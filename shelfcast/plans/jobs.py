@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import evaluate, hierarchy, ingest, models, naive, panel, publish, reconcile
 from shelfcast.operators.hierarchy import NODE_COLS
-from shelfcast.plans.pipeline import Run
-from shelfcast.sources import stage
+from shelfcast.plans.pipeline import Run, add_months
+from shelfcast.sources import month_parts, stage
 from shelfcast.sources.tables import ITEM_KEYS, LEAF_KEYS, load_tables
 
 FC_OUT = [*NODE_COLS, "measure", "h", "month", "mean", "variance"]
@@ -230,7 +230,8 @@ def monthly_totals_from_rates(spark: SparkSession, folder: str) -> DataFrame:
 def node_forecast_totals(spark: SparkSession, folder: str, model: str = "Seasonal_naive_mint") -> DataFrame:
     """Year-end monthly totals with intervals at every node from one coherent model."""
     run = run_for(spark, folder)
-    fc = run.naive_candidates(F.lit(run.last_month), run.year_end_horizon).where(F.col("model") == model)
+    family = model.removesuffix("_ols").rsplit("_", 1)[0]
+    fc = run.naive_candidates(F.lit(run.last_month), run.year_end_horizon, families=(family,)).where(F.col("model") == model)
     out = publish.to_monthly_totals(publish.intervals(fc), run.working_days)
     return out.select(*NODE_COLS, "measure", "month", "level_pct", "point", "lower", "upper")
 
@@ -268,8 +269,6 @@ def rolling_origin_backtest(spark: SparkSession, folder: str, cutoffs=None, hori
 
 
 def _default_origins(run: Run) -> list[dt.date]:
-    from shelfcast.plans.pipeline import add_months
-
     return [add_months(run.holdout_cutoff, -3 * k) for k in (4, 3, 2, 1, 0)]
 
 
@@ -343,24 +342,46 @@ def feed_only_months(run: Run) -> DataFrame:
     return feed.priced_feed_months(days, t.calendar, t.prices, t.wide)
 
 
-def feed_month_table(run: Run) -> DataFrame:
-    """History item months merged with the resolved, priced feed days."""
+def _refresh_item_months(spark: SparkSession, folder: str, run: Run) -> tuple[str, DataFrame]:
+    """Bring the versioned item months up to date with the feed; returns their folder and manifest."""
     from shelfcast.operators import feed
 
-    return feed.merge_item_months(run.item_months, feed_only_months(run))
+    t = run.tables
+    valid = feed.valid_records(classified_feed(run))
+    months = [(r["since"], r["mark"]) for r in feed.arrival_marks(valid).orderBy("since").collect()]  # a row for each month
+    arrivals = [month_parts.Arrivals(None, _input_mark(run))]
+    arrivals += [month_parts.Arrivals(add_months(m, 1) - dt.timedelta(days=1), mark) for m, mark in months]
+
+    def changes() -> DataFrame:
+        priced = feed.priced_feed_months(feed.day_changes(valid), t.calendar, t.prices, t.wide, ["since"])
+        versions = F.array_position(F.array(*[F.lit(m) for m, _ in months]), F.col("since"))
+        return priced.withColumn("version", versions.cast("int"))
+
+    table = f"{stage_root(spark, folder)}/item_month_versions"
+    return table, month_parts.refresh(spark, table, arrivals, lambda: run.item_months, changes)
+
+
+def saved_item_months(spark: SparkSession, folder: str, run: Run) -> DataFrame:
+    """Item months of the history and the feed, from the saved table; only what is new is read again."""
+    table, _ = _refresh_item_months(spark, folder, run)
+    return month_parts.read_version(spark, table)
 
 
 def feed_item_months(spark: SparkSession, folder: str) -> DataFrame:
-    """Item-month stage table extended with the feed's months (an idempotent merge)."""
-    run = run_for(spark, folder)
-    out = feed_month_table(run).select(*ITEM_KEYS, "month", "qty_sold", "sales_amount")
-    return stage.publish(out, f"{stage_root(spark, folder)}/item_months_with_feed")
+    """Item-month table extended with the feed's months; a rerun with the same feed writes nothing."""
+    return saved_item_months(spark, folder, run_for(spark, folder)).select(*ITEM_KEYS, "month", "qty_sold", "sales_amount")
+
+
+def item_month_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each saved version of the item months holds, and which version wrote each month's part."""
+    _, found = _refresh_item_months(spark, folder, run_for(spark, folder))
+    return found.select("version", "known_at", "month", "item_rows", "qty_sold", "sales_amount", "written_in")
 
 
 def extended_leaf_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Leaf rate panel extended with the months the feed reports."""
     run = run_for(spark, folder)
-    leaf = ingest.leaf_months(feed_month_table(run))
+    leaf = ingest.leaf_months(saved_item_months(spark, folder, run))
     return panel.leaf_daily_rates(leaf, run.working_days)
 
 
@@ -501,7 +522,7 @@ def interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_item_month_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Item-store monthly series made regular inside their own spans; inserted months are marked."""
-    months = feed_month_table(run_for(spark, folder))
+    months = saved_item_months(spark, folder, run_for(spark, folder))
     filled = panel.fill_gaps(
         months, ["item_id", "store_id"], ["qty_sold"], flag="filled", carry=["dept_id", "cat_id", "state_id"]
     )
@@ -542,10 +563,8 @@ def approx_daily_units_quantiles(spark: SparkSession, folder: str, accuracy: int
 
 def monthly_reforecast(spark: SparkSession, folder: str, origins=None) -> DataFrame:
     """Year-end leaf forecasts re-published at each month end as the feed extends the history."""
-    from shelfcast.plans.pipeline import add_months
-
     run = run_for(spark, folder)
-    leaf = ingest.leaf_months(feed_month_table(run))
+    leaf = ingest.leaf_months(saved_item_months(spark, folder, run))
     rates = panel.leaf_daily_rates(leaf, run.working_days).checkpoint()
     run.__dict__["membership"] = hierarchy.membership(rates.select(*LEAF_KEYS).distinct())
     ext = hierarchy.series(hierarchy.node_rates(rates))
@@ -568,9 +587,9 @@ def monthly_reforecast(spark: SparkSession, folder: str, origins=None) -> DataFr
     return wide.select("origin", *publish.PUBLISHED_COLUMNS)
 
 
-def _input_mark(run: Run) -> str:
-    """A hash of the names, sizes and times of the history's input files."""
-    files = [t.select("_metadata.*") for t in (run.tables.wide, run.tables.calendar, run.tables.prices)]
+def _files_mark(*tables: DataFrame) -> str:
+    """A hash of the names, sizes and times of the tables' files."""
+    files = [t.select("_metadata.*") for t in tables]
     names = functools.reduce(DataFrame.unionByName, files).select(
         "file_path", "file_size", "file_modification_time"
     ).distinct()
@@ -578,6 +597,11 @@ def _input_mark(run: Run) -> str:
     return f"{int(mark or 0) % 2**64:016x}"
 
 
+def _input_mark(run: Run) -> str:
+    """A mark of the history's input files."""
+    return _files_mark(run.tables.wide, run.tables.calendar, run.tables.prices)
+
+
 def forecast_run_resumable(spark: SparkSession, folder: str, run_id: str = "default") -> DataFrame:
     """Ingest, preparation and forecasting as stages handing over through saved tables.
 
@@ -660,8 +684,9 @@ def forecast_year_end(spark: SparkSession, folder: str) -> DataFrame:
 def _stream_days(spark: SparkSession, folder: str, run: Run) -> DataFrame:
     from shelfcast.streaming import feed_stream
 
-    out_dir = f"{stage_root(spark, folder)}/streams/feed_records"
     t = run.tables
+    # A stream knows a file by its path alone, so a feed file that was replaced starts a new one.
+    out_dir = f"{stage_root(spark, folder)}/streams/feed_records-{_files_mark(t.feed)}"
     # A file stream watches a folder or a glob; the bracket makes the single
     # feed file a glob that matches only itself.
     source = f"{folder.rstrip('/')}/unit_feed.parque[t]"

@@ -234,11 +234,13 @@ class Run:
             out = out.unionByName(p)
         return out
 
-    def naive_candidates(self, cutoff, horizon: int, series: DataFrame | None = None, by=None) -> DataFrame:
+    def naive_candidates(
+        self, cutoff, horizon: int, series: DataFrame | None = None, by=None, families: tuple[str, ...] = NAIVE_FAMILIES
+    ) -> DataFrame:
         s = series if series is not None else self.series
         base = self.naive_base(cutoff, horizon, s, by)
         weights = naive.residual_weights(s, cutoff, by)
-        return self.candidates(base, weights, NAIVE_FAMILIES, by)
+        return self.candidates(base, weights, families, by)
 
     # --- fitted model families (ETS, ARIMA) ---------------------------------------------
 
@@ -270,13 +272,17 @@ class Run:
         return self.candidates(base, weights, ("ETS", "ARIMA", *NAIVE_FAMILIES), by)
 
     def year_end(self, candidates_fn) -> DataFrame:
-        """Holdout choice per leaf and measure, then the winners' year-end forecasts in the published layout."""
-        cut = F.lit(self.holdout_cutoff)
-        hold = candidates_fn(cut, self.holdout)
-        best = evaluate.best_model(self.holdout_scores(hold, cut))
-        final = candidates_fn(F.lit(self.last_month), self.year_end_horizon)
-        chosen = self.chosen_forecasts(best, final)
-        return publish.wide_forecast(chosen, self.working_days)
+        """Holdout choice per leaf and measure, then the winners' year-end forecasts in the published layout.
+
+        Each series is taken up to both origins, the holdout's and the last month, so that
+        one pass fits and reconciles all candidates.
+        """
+        origins = {self.holdout_cutoff: self.holdout, self.last_month: self.year_end_horizon}
+        cutoff = F.explode(F.array(*[F.lit(o) for o in origins])).alias("cutoff")
+        found = candidates_fn(F.col("cutoff"), max(origins.values()), self.series.select("*", cutoff), ["cutoff"]).checkpoint()
+        hold, final = (found.where((F.col("cutoff") == o) & (F.col("h") <= n)).drop("cutoff") for o, n in origins.items())
+        best = evaluate.best_model(self.holdout_scores(hold, F.lit(self.holdout_cutoff)))
+        return publish.wide_forecast(self.chosen_forecasts(best, final), self.working_days)
 
     def use_clean_panel(self) -> "Run":
         """Forecast from the outlier-repaired, gap-filled panel instead of the raw rates."""
@@ -299,8 +305,4 @@ class Run:
 
     def naive_year_end(self) -> DataFrame:
         """Published year-end leaf forecasts, choosing among the naive-family candidates."""
-        hold = self.naive_candidates(F.lit(self.holdout_cutoff), self.holdout)
-        best = evaluate.best_model(self.holdout_scores(hold, F.lit(self.holdout_cutoff)))
-        final = self.naive_candidates(F.lit(self.last_month), self.year_end_horizon)
-        chosen = self.chosen_forecasts(best, final)
-        return publish.wide_forecast(chosen, self.working_days)
+        return self.year_end(self.naive_candidates)

@@ -73,21 +73,38 @@ def wide_sales_schema(day_cols: list[str]) -> T.StructType:
     return T.StructType(fields)
 
 
+# NA and nothing between two commas are no value, "" is an empty text.  Quoted texts may hold
+# commas, doubled quotes and line breaks.  A value that doesn't fit its type stops the import.
+_CSV = {
+    "header": True,
+    "nullValue": "NA",
+    "emptyValue": "",
+    "multiLine": True,
+    "escape": '"',
+    "dateFormat": "yyyy-MM-dd",
+    "mode": "FAILFAST",
+}
+
+
 def _reader(spark: SparkSession, fmt: str):
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("nullValue", "NA")
-    return reader
+    return spark.read.format(fmt).options(**(_CSV if fmt == "csv" else {}))
 
 
 def _load(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
-    """Read with declared types; CSV columns are found by their names in the header, in any order."""
+    """Read with declared types; CSV columns are found by their names in the header, in any order.
+
+    A file that lacks a column stops with its name; further columns are ignored.
+    """
     if fmt != "csv":
         return _reader(spark, fmt).schema(schema).load(path)
     types = {f.name: f.dataType for f in schema}
     header = _reader(spark, fmt).load(path).columns
+    missing = [c for c in types if c not in header]
+    if missing:
+        raise ValueError(f"{path} lacks the column{'s' * (len(missing) > 1)} {', '.join(missing)}")
     found = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
-    return _reader(spark, fmt).schema(found).load(path).select(*schema.names)
+    # Every file of a folder must have the columns of the first, in its order.
+    return _reader(spark, fmt).schema(found).option("enforceSchema", False).load(path).select(*schema.names)
 
 
 def read_wide_sales(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[DataFrame, list[str]]:

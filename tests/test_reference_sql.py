@@ -12,7 +12,22 @@ NAMES = reference_sql.available()
 JOBS = {**vars(jobs), **vars(reports)}
 
 
-@pytest.mark.parametrize("name", NAMES)
+# These have a row for each day of every series, so DuckDB compares them too.
+DAILY = {"unpivot_daily_units", "priced_daily_units"}
+
+
+@pytest.mark.parametrize("name", sorted(DAILY))
+def test_daily_rows_match_reference_sql(spark, sf0001, name, tmp_path):
+    JOBS[name](spark, sf0001).write.parquet(f"{tmp_path}/rows")
+    con = duck(sf0001)
+    con.execute(f"CREATE TABLE want AS {reference_sql.load(name)}")
+    con.execute(f"CREATE TABLE got AS SELECT * FROM read_parquet('{tmp_path}/rows/*.parquet')")
+    assert con.execute("SELECT count(*) FROM want").fetchone()[0] > 50_000
+    for a, b in (("want", "got"), ("got", "want")):
+        assert con.execute(f"SELECT * FROM {a} EXCEPT ALL SELECT * FROM {b} LIMIT 3").fetchall() == []
+
+
+@pytest.mark.parametrize("name", sorted(set(NAMES) - DAILY))
 def test_job_matches_reference_sql(spark, sf001, name):
     df = JOBS[name](spark, sf001)
     rows = duck(sf001).execute(reference_sql.load(name)).fetchall()
