@@ -5,22 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Texts of up to so many characters are drawn first; longer ones fill up what is missing.
-USUAL = 4_000
-
 
 def text_key(text: Column) -> Column:
     """A 64-bit hash that stands for a text and decides whether it is drawn."""
     return F.xxhash64(text, F.lit("drawn"))
 
 
-def drawn(rows: DataFrame, label: str, per_label: int, total: int) -> Column:
+def drawn(rows: DataFrame, label: str, per_label: int, total: int, usual: int) -> Column:
     """Whether a row of ``rows`` is in a sample of about ``per_label`` different texts for each value of ``label``.
 
     ``rows`` has ``label``, ``key`` (see :func:`text_key`) and ``size``, the text's length.  If there are
     more than ``total / per_label`` labels, each gets fewer texts, so that the sample stays near ``total``.
+    Texts of up to ``usual`` characters come first; longer ones only fill up what is missing.
     """
-    long = F.col("size") > USUAL
+    long = F.col("size") > usual
     known = rows.groupBy(label, long.alias("long")).agg(F.approx_count_distinct("key", 0.02).alias("n"))
     few = F.sum(F.when(~F.col("long"), F.col("n")).otherwise(0)).alias("few")
     counts = known.groupBy(label).agg(few, F.sum(F.when(F.col("long"), F.col("n")).otherwise(0)).alias("many"))

@@ -27,6 +27,8 @@ ORDER = 4
 #: Texts learned for each language, about, and for all of them.
 TEXTS_PER_LANGUAGE = 200
 MOST_TEXTS = 10_000
+#: Longer texts are only learned from if there are too few others.
+USUAL = 10_000
 UNKNOWN = "und"
 
 
@@ -117,7 +119,7 @@ def learn_languages(examples: DataFrame) -> ByteTrees | None:
         "lang", "text", text_key(F.col("text")).alias("key"), F.length("text").alias("size")
     )
     texts: dict[str, list[str]] = {}
-    for row in fit.where(drawn(fit, "lang", TEXTS_PER_LANGUAGE, MOST_TEXTS)).select("lang", "text").distinct().collect():
+    for row in fit.where(drawn(fit, "lang", TEXTS_PER_LANGUAGE, MOST_TEXTS, USUAL)).select("lang", "text").distinct().collect():
         texts.setdefault(row["lang"], []).append(row["text"])
     return ByteTrees({k: sorted(v) for k, v in texts.items()}) if texts else None
 

@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 from shelfcast.llm.examples import drawn, text_key
 from shelfcast.llm.lookup import Lookup
 from shelfcast.llm.saved import saved
-from shelfcast.llm.words import slices, word_hashes, word_spans
+from shelfcast.llm.words import give_back, slices, word_hashes, word_spans
 
 CHAIN = 64
 #: Word stems are the first so many bytes of longer words.
 STEMS = (4, 5, 6, 7, 8)
 #: Texts learned from for each label, about.
 TEXTS_PER_LABEL = 1_000
+#: Longer texts are only learned from if there are too few others.
+USUAL = 2_500
 STEPS = 80
 #: Bytes of text that are scored at once.
 SLICE = 1 << 20
@@ -108,7 +110,7 @@ class ToxicTagger:
         surprise = np.where(a > expected, a * np.log(np.maximum(a, 1) / np.maximum(expected, 1e-9)) - (a - expected), 0)
         marked = (surprise > np.log(len(keys) + 1)) & (a * (1 - bad.mean()) >= PRECISE * (n - a) * bad.mean())
         kept = np.flatnonzero((marked | (n >= max(20, 0.02 * len(texts)))) & (keys > 0))
-        column = np.full(len(keys), len(kept))
+        column = np.full(len(keys), len(kept), np.int32)
         column[kept] = np.arange(len(kept))
         at = ids.reshape(features.shape)
         labels = marked[at].any(axis=0) & bad[owner]
@@ -157,7 +159,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     slim = docs.select("doc_id", text_key(F.col("text")).alias("key"), F.length("text").alias("size")).where("size > 0")
     known = saved(slim.join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id"))
-    some = known.where(drawn(known, "toxic", TEXTS_PER_LABEL, 2 * TEXTS_PER_LABEL))
+    some = known.where(drawn(known, "toxic", TEXTS_PER_LABEL, 2 * TEXTS_PER_LABEL, USUAL))
     ids = some.groupBy("toxic", "key").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.select("doc_id", "text", text_key(F.col("text")).alias("key"))
     return saved(texts.join(F.broadcast(ids), ["doc_id", "key"]).select("text", "toxic"))  # about two thousand ids
@@ -172,11 +174,13 @@ def learn_toxicity(examples: DataFrame) -> ToxicTagger | None:
     fit = examples.where("toxic in (0, 1) and length(text) > 0").select(
         "toxic", "text", text_key(F.col("text")).alias("key"), F.length("text").alias("size")
     )
-    chosen = fit.where(drawn(fit, "toxic", TEXTS_PER_LABEL, 2 * TEXTS_PER_LABEL)).select("text", "toxic")
+    chosen = fit.where(drawn(fit, "toxic", TEXTS_PER_LABEL, 2 * TEXTS_PER_LABEL, USUAL)).select("text", "toxic")
     rows = sorted((r["text"], r["toxic"] == 1) for r in chosen.distinct().collect())
     if len({label for _, label in rows}) < 2:
         return None
-    return ToxicTagger([text for text, _ in rows], [label for _, label in rows])
+    tagger = ToxicTagger([text for text, _ in rows], [label for _, label in rows])
+    give_back()
+    return tagger
 
 
 def _spans(p, starts, ends, first, data) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
