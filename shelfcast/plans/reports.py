@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import anomaly, bridge, demand, feed, hierarchy, ingest, models, naive, outlook, reconcile
+from shelfcast.functions.columns import INTERVAL_Z, clamp0
+from shelfcast.operators import anomaly, bridge, crossed, demand, elasticity, feed, hierarchy, ingest, item_nodes, models, naive
+from shelfcast.operators import nowcast, outlook, reconcile, stockouts
 from shelfcast.plans.jobs import classified_feed, run_for
-from shelfcast.plans.pipeline import add_months
+from shelfcast.plans.pipeline import Run, add_months
 from shelfcast.sources.tables import LEAF_KEYS, load_tables
 
 
@@ -64,6 +66,65 @@ def item_forecast_year_end(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.item_forecasts(run.item_months, run.naive_year_end(), add_months(run.last_month, -11))
 
 
+def month_end_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+    """On every day, where each store and department's units will stand at the end of the month."""
+    days = ingest.daily_cells(load_tables(spark, folder)).groupBy(*LEAF_KEYS, "date")
+    return nowcast.month_end(days.agg(F.coalesce(F.sum("qty_sold"), F.lit(0)).cast("bigint").alias("units")))
+
+
+def stockout_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches in which an item that usually sells sold nothing, with the units lost."""
+    return stockouts.stockout_gaps(load_tables(spark, folder))
+
+
+def price_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Price elasticity of every store and department with its standard error."""
+    return elasticity.price_response(load_tables(spark, folder))
+
+
+def _item_rates(run: Run) -> DataFrame:
+    """Reconciled rates of all item nodes, one row per node and forecast month, with the month's working ``days``."""
+    days = {r["month"]: r["days"] for r in run.working_days.collect()}
+    rates, months = item_nodes.month_rates(run.tables, days)
+    ahead = [add_months(months[-1], h) for h in range(1, run.year_end_horizon + 1)]
+    nodes = item_nodes.naive_choice(item_nodes.roll_up(rates, len(months)), len(months), run.holdout, len(ahead))
+    found = crossed.reconcile_items(nodes.withColumn("grows", F.col("family") == "Naive"))
+    steps = [F.struct(F.lit(m).alias("month"), F.lit(days[m]).alias("days")) for m in ahead]
+    steps = F.array(*steps).cast("array<struct<month:date,days:int>>")  # empty after a December
+    return found.select("*", F.posexplode(steps).alias("h", "_m")).select(
+        *item_nodes.ITEM_NODE_COLS,
+        "_m.*",
+        F.when(F.col("grows"), "Naive").otherwise("Seasonal_naive").alias("family"),
+        F.get("base", "h").alias("base"),
+        "weight",
+        F.get("rates", "h").alias("rate"),
+        (F.col("variance") + F.col("h") * F.col("growth")).alias("variance"),
+    ).withColumn("units", F.col("rate") * F.col("days"))
+
+
+def item_coherent_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-end forecasts of every item in every store from its own history, which add up at every level above."""
+    return _item_rates(run_for(spark, folder)).select(
+        *item_nodes.ITEM_NODE_COLS, "month", "family", "base", "weight", "rate", "units"
+    )
+
+
+def item_forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Prediction intervals of the coherent item forecasts at five levels, for items, stores and all nodes above."""
+    levels = F.array(*[F.struct(F.lit(pct).alias("level_pct"), F.lit(z).alias("z")) for pct, z in INTERVAL_Z.items()])
+    rows = _item_rates(run_for(spark, folder)).select("*", F.inline(levels))
+    width = F.col("z") * F.sqrt("variance")
+    return rows.select(
+        *item_nodes.ITEM_NODE_COLS,
+        "month",
+        "level_pct",
+        "units",
+        "variance",
+        clamp0((F.col("rate") - width) * F.col("days")).alias("lower"),
+        clamp0((F.col("rate") + width) * F.col("days")).alias("upper"),
+    )
+
+
 def hierarchy_coherence_check(spark: SparkSession, folder: str) -> DataFrame:
     """Largest gap between a parent's forecast and the sum of its children's, per candidate model and step."""
     run = run_for(spark, folder)

@@ -27,10 +27,15 @@ def test_daily_rows_match_reference_sql(spark, sf0001, name, tmp_path):
         assert con.execute(f"SELECT * FROM {a} EXCEPT ALL SELECT * FROM {b} LIMIT 3").fetchall() == []
 
 
+# These have a row for each day of every leaf, so the smallest tables give enough.
+LONG = {"month_end_nowcast"}
+
+
 @pytest.mark.parametrize("name", sorted(set(NAMES) - DAILY))
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = JOBS[name](spark, sf001)
-    rows = duck(sf001).execute(reference_sql.load(name)).fetchall()
+def test_job_matches_reference_sql(spark, sf001, sf0001, name):
+    folder = sf0001 if name in LONG else sf001
+    df = JOBS[name](spark, folder)
+    rows = duck(folder).execute(reference_sql.load(name)).fetchall()
     assert_same(df, rows)
 
 
