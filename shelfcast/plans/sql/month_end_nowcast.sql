@@ -1,8 +1,8 @@
 -- Units to date and the estimated month's total, with each day to come at its weekday's mean of the eight latest.
 WITH days AS (
-  SELECT state_id, store_id, cat_id, dept_id, c.date, date_trunc('month', c.date)::DATE AS month, sum(qty)::BIGINT AS units
+  SELECT state_id, store_id, cat_id, dept_id, c.date, date_trunc('month', c.date)::DATE AS month, coalesce(sum(qty), 0)::BIGINT AS units
   FROM (SELECT DISTINCT * FROM store_item_days)
-  UNPIVOT (qty FOR d IN (COLUMNS('^d_[0-9]+$'))) JOIN calendar_days c USING (d)
+  UNPIVOT INCLUDE NULLS (qty FOR d IN (COLUMNS('^d_[0-9]+$'))) JOIN calendar_days c USING (d)
   GROUP BY ALL
 ),
 usual AS (

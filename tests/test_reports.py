@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import bridge, demand, feed, hierarchy, outlook, reconcile
+from shelfcast.operators import bridge, demand, feed, hierarchy, nowcast, outlook, reconcile
 from shelfcast.plans import jobs, reports
 from shelfcast.sources.tables import LEAF_KEYS
 
@@ -70,6 +70,14 @@ def test_item_shares_example(spark):
     assert [round(got[i].sales_amount, 9) for i in "abc"] == [3, 3, 3]
 
 
+def test_steady_sales_end_the_month_as_expected(spark):
+    rows = [("x", "x1", "c", "c1", D(2021, 4, 1) + dt.timedelta(days=i), 10) for i in range(81)]  # up to 20 June
+    got = {r.as_of: r for r in nowcast.month_end(spark.createDataFrame(rows, f"{LEAF}, date date, units long")).collect()}
+    assert min(got) == D(2021, 5, 26)
+    assert tuple(got[D(2021, 6, 20)])[5:] == (D(2021, 6, 1), 200, 300, None, None)
+    assert (got[D(2021, 5, 31)].estimate, got[D(2021, 5, 31)].actual, got[D(2021, 5, 31)].error_pct) == (310, 310, 0)
+
+
 def test_coherence_finds_the_gap(spark):
     leaves = [("x", "x1", "c", "c1", 40.0), ("x", "x1", "c", "c2", 48.0)]
     rates = spark.createDataFrame(leaves, f"{LEAF}, y double").withColumn("month", F.lit(D(2020, 1, 1)))
