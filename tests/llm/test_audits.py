@@ -175,6 +175,19 @@ def test_hard_negatives_match_all_pairs(spark, monkeypatch, shard):
     assert negatives.hard_negatives(usable.limit(0), usable.limit(0)).count() == 0
 
 
+def test_hard_negatives_are_whole_when_tasks_are_not_merged(spark):
+    draw = np.random.default_rng(6)
+    rows = [(k, draw.normal(size=8).tolist(), int(draw.integers(0, 4))) for k in range(1_000)]
+    vectors = negatives.labelled_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        got = negatives.hard_negatives(vectors, vectors.where("vec_id % 50 = 0")).select("anchor_id", "positive_id").distinct().collect()
+    finally:
+        spark.conf.unset(setting)
+    assert Counter(r["anchor_id"] for r in got) == {k: negatives.POSITIVES for k in range(0, 1_000, 50)}
+
+
 def test_sorted_access_stops_early():
     draw = np.random.default_rng(3)
     vectors = draw.integers(-100, 100, (20_000, 3))
