@@ -7,8 +7,9 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.operators import ingest
+from shelfcast.operators import feed, ingest
 from shelfcast.sources.tables import CALENDAR_SCHEMA, PRICE_SCHEMA, load_tables, wide_sales_schema
 
 
@@ -28,8 +29,13 @@ def tables(spark, tmp_path_factory):
     return load_tables(spark, folder)
 
 
+def feed_months(tables):
+    days = tables.prices.select("store_id", "item_id", F.lit(dt.date(2011, 1, 30)).alias("sale_date"), F.lit(1).alias("qty"))
+    return feed.priced_feed_months(days, tables.calendar, tables.prices, tables.wide)
+
+
 @pytest.mark.parametrize(
-    "job", [ingest.item_months, ingest.priced_daily_units, ingest.price_week_gaps]
+    "job", [ingest.item_months, ingest.priced_daily_units, ingest.price_week_gaps, feed_months]
 )
 def test_prices_are_never_broadcast(tables, capsys, job):
     capsys.readouterr()
