@@ -40,7 +40,7 @@ def price_response(tables: SalesTables) -> DataFrame:
         return F.when(known, F.struct(x.alias("x"), F.log(sells / sold).alias("y")))
 
     steps = F.filter(F.transform(pairs, step), lambda s: s.isNotNull())
-    changes = rows.join(prices, ["store_id", "item_id"]).select(*LEAF_KEYS, F.inline(steps))
+    changes = rows.join(prices.hint("merge"), ["store_id", "item_id"]).select(*LEAF_KEYS, F.inline(steps))
     x, y = F.col("x"), F.col("y")
     totals = changes.groupBy(*LEAF_KEYS).agg(
         F.count(F.lit(1)).alias("steps"),

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import feed, ingest
+from shelfcast.operators import elasticity, feed, ingest
 from shelfcast.sources.tables import CALENDAR_SCHEMA, PRICE_SCHEMA, load_tables, wide_sales_schema
 
 
@@ -35,7 +35,7 @@ def feed_months(tables):
 
 
 @pytest.mark.parametrize(
-    "job", [ingest.item_months, ingest.priced_daily_units, ingest.price_week_gaps, feed_months]
+    "job", [ingest.item_months, ingest.priced_daily_units, ingest.price_week_gaps, feed_months, elasticity.price_response]
 )
 def test_prices_are_never_broadcast(tables, capsys, job):
     capsys.readouterr()
