@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ingest import day_index, week_prices
+from shelfcast.operators.ingest import day_index, price_maps
 from shelfcast.sources.tables import LEAF_KEYS, SalesTables
 
 
@@ -25,9 +25,7 @@ def price_response(tables: SalesTables) -> DataFrame:
     # A sum of columns is null if one of them is.  Thousands of columns are named in one expression, as each call takes its time.
     sums = F.expr(f"array({', '.join(' + '.join(f'cast({d} as bigint)' for d in days) for _, _, days in whole)})")
     rows = tables.wide.select("id", "item_id", *LEAF_KEYS, sums.alias("units")).dropDuplicates(["id"])
-    prices = week_prices(tables).where("sell_price > 0").groupBy("store_id", "item_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("wm_yr_wk", "sell_price"))).alias("prices")
-    )
+    prices = price_maps(tables, F.col("sell_price"), F.col("sell_price") > 0)
     followed = [i for i, (start, _, _) in enumerate(whole[:-1]) if whole[i + 1][0] - start == dt.timedelta(days=7)]
     named = (f"named_struct('i', {i}, 'one', {whole[i][1]}, 'two', {whole[i + 1][1]})" for i in followed)
     pairs = F.expr(f"array({', '.join(named)})")

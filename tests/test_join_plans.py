@@ -48,3 +48,11 @@ def test_prices_are_never_broadcast(tables, capsys, job):
 def test_item_months_are_priced(tables):
     got = {r["month"]: (r["qty_sold"], r["sales_amount"]) for r in ingest.item_months(tables).collect()}
     assert got == {dt.date(2011, 1, 1): (3, Decimal(6)), dt.date(2011, 2, 1): (88, Decimal(3 * 70 + 2 * 18))}
+
+
+def test_weeks_are_never_shuffled(tables, capsys):
+    capsys.readouterr()
+    ingest.priced_item_months(tables).explain()
+    dealt = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    assert len(dealt) == 2  # wide rows and prices, each once by store and item
+    assert not any("wm_yr_wk" in keys or "month" in keys for keys in dealt)
