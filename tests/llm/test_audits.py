@@ -200,3 +200,16 @@ def test_sorted_access_stops_early():
 
     lists.search(np.array([50, -80, 10]), np.ones(20_000, bool), enough)
     assert met[-1] < 5_000
+
+
+def test_a_search_that_meets_many_vectors_scores_the_rest_at_once():
+    draw = np.random.default_rng(3)
+    vectors = draw.integers(-100, 100, (5_000, 64))
+    lists = negatives.SortedLists(np.arange(5_000), np.zeros(5_000), vectors)
+    asked = []
+    found, scores = lists.search(vectors[7], np.arange(5_000) != 7, lambda *met: bool(asked.append(met)))
+    assert len(asked) < 5
+    assert found.tolist() == [k for k in range(5_000) if k != 7]
+    assert scores.tolist() == (vectors[found] @ vectors[7]).tolist()
+    huge = negatives.SortedLists(np.arange(2), np.zeros(2), np.array([[2**40 + 1, 1], [3, 0]]))
+    assert huge.scores(np.array([2**20 + 1, 1])).tolist() == [(2**40 + 1) * (2**20 + 1) + 1, 3 * (2**20 + 1)]
