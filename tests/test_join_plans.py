@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import elasticity, feed, ingest
-from shelfcast.sources.tables import CALENDAR_SCHEMA, PRICE_SCHEMA, load_tables, wide_sales_schema
+from shelfcast.sources.tables import CALENDAR_SCHEMA, FEED_SCHEMA, PRICE_SCHEMA, load_tables, wide_sales_schema
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +56,13 @@ def test_weeks_are_never_shuffled(tables, capsys):
     dealt = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
     assert len(dealt) == 2  # wide rows and prices, each once by store and item
     assert not any("wm_yr_wk" in keys or "month" in keys for keys in dealt)
+
+
+def test_feed_tasks_grow_with_the_records(spark, monkeypatch):
+    monkeypatch.setattr(feed, "TOGETHER", 10)
+    day = dt.date(2020, 1, 2)
+    rows = [(k, "S1", f"item {k}", day, 1, dt.datetime(2020, 1, 3), "file") for k in range(95)]
+    records = spark.createDataFrame(rows, FEED_SCHEMA)
+    found = feed.classify(records, spark.createDataFrame([(day,)], "date date"), records, dt.date(2020, 1, 1))
+    assert found.rdd.getNumPartitions() == 10
+    assert found.where("reason is null").count() == 95
