@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -50,6 +51,20 @@ def test_item_months_are_priced(tables):
     assert got == {dt.date(2011, 1, 1): (3, Decimal(6)), dt.date(2011, 2, 1): (88, Decimal(3 * 70 + 2 * 18))}
 
 
+def test_all_weeks_share_one_short_sum(tables, spark):
+    def terms(days):
+        calendar = tables.calendar.limit(0)
+        wide = spark.createDataFrame([], wide_sales_schema(days))
+        months = ingest.item_months(replace(tables, wide=wide, day_cols=days, calendar=calendar))
+        return months._jdf.queryExecution().analyzed().toString().count("coalesce(")
+
+    spark.conf.set("spark.sql.debug.maxToStringFields", 10_000)
+    try:
+        assert terms([f"d_{k}" for k in range(1, 15)]) == terms([f"d_{k}" for k in range(1, 150)])
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+
+
 def test_weeks_are_never_shuffled(tables, capsys):
     capsys.readouterr()
     ingest.priced_item_months(tables).explain()
