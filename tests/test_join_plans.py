@@ -65,6 +65,16 @@ def test_all_weeks_share_one_short_sum(tables, spark):
         spark.conf.unset("spark.sql.debug.maxToStringFields")
 
 
+@pytest.mark.parametrize("job", [ingest.item_months, ingest.priced_daily_units])
+def test_tasks_follow_the_number_of_prices(tables, capsys, monkeypatch, job):
+    monkeypatch.setattr("shelfcast.sources.tables.TOGETHER", 1)
+    capsys.readouterr()
+    copies = tables.prices.crossJoin(tables.spark.range(200)).drop("id")
+    job(replace(tables, prices=copies)).explain()
+    dealt = re.findall(r"Exchange hashpartitioning\(store_id\S+ item_id\S+ (\d+)\)", capsys.readouterr().out)
+    assert dealt == ["401", "401"]  # one for each of 400 prices, and one more
+
+
 def test_weeks_are_never_shuffled(tables, capsys):
     capsys.readouterr()
     ingest.priced_item_months(tables).explain()
